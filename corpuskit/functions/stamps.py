@@ -60,3 +60,23 @@ def month_of(stamp: Column | str) -> Column:
 def day_of(stamp: Column | str) -> Column:
     """Day of month of an encoded stamp, truncating."""
     return F.pmod(F.floor(_c(stamp) / 10_000), F.lit(100)).cast("int")
+
+
+def _two(c: Column) -> Column:
+    return F.lpad(c.cast("string"), 2, "0")
+
+
+def utc_text(ts: Column | str) -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` of a timestamp in UTC, whatever the session time zone."""
+    secs = F.unix_seconds(_c(ts))
+    day = F.date_from_unix_date(F.floor(secs / 86400).cast("int"))
+    sod = F.pmod(secs, F.lit(86400))
+    return F.concat(
+        F.date_format(day, "yyyy-MM-dd"), F.lit(" "),
+        _two(F.floor(sod / 3600)), F.lit(":"), _two(F.floor(F.pmod(sod, F.lit(3600)) / 60)), F.lit(":"), _two(F.pmod(sod, F.lit(60))),
+    )
+
+
+def utc_date(ts: Column | str) -> Column:
+    """UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_c(ts)) / 86400).cast("int"))

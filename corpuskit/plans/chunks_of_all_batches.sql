@@ -7,7 +7,7 @@ WITH docs AS (
            processed,
            json_extract(parsed_content, '$.document.elements[*]') AS els
     FROM docs
-    WHERE json_valid(parsed_content) AND json_type(parsed_content) = 'OBJECT'
+    WHERE (CASE WHEN json_valid(parsed_content) THEN json_type(parsed_content) = 'OBJECT' ELSE false END)
 ), elements AS (
     SELECT paper_id, processed,
            unnest(els) AS el,

@@ -4,7 +4,7 @@ WITH docs AS (
 ), els AS (
     SELECT processed, unnest(json_extract(parsed_content, '$.document.elements[*]')) AS el
     FROM docs
-    WHERE json_valid(parsed_content) AND json_type(parsed_content) = 'OBJECT'
+    WHERE (CASE WHEN json_valid(parsed_content) THEN json_type(parsed_content) = 'OBJECT' ELSE false END)
 ), lengths AS (
     SELECT processed, CAST(length(el ->> 'content') AS BIGINT) AS len
     FROM els
