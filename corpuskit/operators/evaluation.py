@@ -242,3 +242,73 @@ def judge_rubric(
         F.when(ok, value.cast("int")).alias("score"),
         F.when(~ok | value.isNull(), F.concat(F.lit("unreadable score: "), F.coalesce(F.col("raw"), F.lit("null")))).alias("error"),
     )
+
+
+class RateLimited(Exception):
+    """Raised by a predictor when the model endpoint refuses a call for now (HTTP 429)."""
+
+
+def predict_with_retry(predictor: Callable[[str], str], question: str, attempts: int = 5, base_delay: float = 1.0) -> str:
+    """Call ``predictor`` and retry rate-limited calls with exponential back-off; the whole call is retried."""
+    import time
+
+    for attempt in range(attempts):
+        try:
+            return predictor(question)
+        except RateLimited:
+            if attempt == attempts - 1:
+                raise
+            time.sleep(base_delay * (2 ** attempt))
+    raise RuntimeError("unreachable")
+
+
+def batch_predict(questions: DataFrame, predictor: Callable[[str], str], attempts: int = 5) -> DataFrame:
+    """One answer per question from the caller's predictor, run in ``mapInPandas`` on the executors.
+
+    Rate-limited calls are retried with back-off inside the task, so a retry
+    never re-runs the questions already answered in other tasks.
+    """
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            answers = [predict_with_retry(predictor, q, attempts) for q in b["question"]]
+            yield pd.DataFrame({"line_no": b["line_no"], "question": b["question"], "answer": answers})
+
+    return questions.select("line_no", "question").mapInPandas(run, "line_no bigint, question string, answer string")
+
+
+def align_judge(pairs: DataFrame) -> DataFrame:
+    """Re-map each judge score to the human score it most often meets, and report agreement before and after.
+
+    This tunes the judge's scale against human feedback: the confusion counts
+    are aggregated once, the best human score per judge score is picked with
+    ``max_by`` (ties: the smaller score), and the gain is measured on the same pairs.
+    """
+    conf = pairs.groupBy("judge_score", "human_score").agg(F.count(F.lit(1)).alias("n"))
+    best = conf.groupBy("judge_score").agg(
+        F.max_by("human_score", F.struct(F.col("n"), -F.col("human_score"))).alias("aligned_score"),
+        F.sum("n").alias("n"),
+        F.sum(F.when(F.col("judge_score") == F.col("human_score"), F.col("n")).otherwise(0)).alias("agree_before"),
+        F.max("n").alias("agree_after"),
+    )
+    return best.select(
+        "judge_score", "aligned_score", "n",
+        (F.col("agree_before") / F.col("n")).alias("agreement_before"),
+        (F.col("agree_after") / F.col("n")).alias("agreement_after"),
+    )
+
+
+def evaluation_assessments(rows: DataFrame, run_id: str) -> DataFrame:
+    """Every code scorer and rule judge on every ``(row_id, answer)`` row, as long-format assessments."""
+    wc = text.count_words("answer")
+    checks = F.array(
+        F.struct(F.lit("word_count_check").alias("name"), F.lit("CODE").alias("source_type"), (wc < 350).cast("string").alias("value")),
+        *[
+            F.struct(F.lit(n).alias("name"), F.lit("LLM_JUDGE").alias("source_type"),
+                     F.when(rule_guideline(F.col("answer"), r), "yes").otherwise("no").alias("value"))
+            for n, r in GUIDELINES.items()
+        ],
+    )
+    return rows.select("row_id", F.inline(checks)).select(
+        F.lit(run_id).alias("run_id"), "row_id", "name", "source_type", "value", F.lit(None).cast("string").alias("error")
+    )

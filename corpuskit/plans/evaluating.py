@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from corpuskit.operators import evaluation as ev
 from corpuskit.operators import traces
@@ -47,3 +48,63 @@ def trace_rating_vs_judge(spark: SparkSession, root: str) -> DataFrame:
     """Rule-based trace rating against the judge's trace_quality verdict."""
     ratings = traces.rate_traces(traces.distinct_spans(read_table(spark, root, "spans")))
     return ev.trace_rating_vs_judge(ratings, ev.judge_trace_ratings(_assessments(spark, root)))
+
+
+def _served_answers(spark: SparkSession, root: str) -> DataFrame:
+    from corpuskit.operators import serving
+
+    return serving.with_answer(serving.distinct_requests(read_table(spark, root, "inference_log"))).where(
+        F.col("answer").isNotNull()
+    )
+
+
+def judge_guidelines(spark: SparkSession, root: str) -> DataFrame:
+    """Pass or fail of every served answer against the polite_tone, hook_in_post and escalation_handling rules."""
+    return ev.judge_guidelines(_served_answers(spark, root))
+
+
+RELEVANCE_TEMPLATE = (
+    "Rate from 1 to 5 how well the answer serves the request.\n"
+    "Request: {{ inputs }}\nAnswer: {{ outputs }}\nTrace: {{ trace }}\nScore:"
+)
+
+
+def judge_rubric(spark: SparkSession, root: str) -> DataFrame:
+    """Fill the relevance template with each traced request, its answer and its trace, and score it 1 to 5."""
+    from corpuskit.operators import serving
+
+    answers = _served_answers(spark, root).select(
+        "request_id", serving.jsonpaths.last_user_question("request").alias("question"), "answer"
+    )
+    span_names = traces.distinct_spans(read_table(spark, root, "spans")).groupBy("trace_id").agg(
+        F.array_join(F.array_sort(F.collect_set("name")), ", ").alias("operations")
+    )
+    rows = read_table(spark, root, "traces").select("trace_id", "request_id").join(answers, "request_id").join(
+        span_names, "trace_id", "left"
+    ).withColumnRenamed("trace_id", "row_id")
+    fields = {"inputs": F.col("question"), "outputs": F.col("answer"), "trace": F.col("operations")}
+    return ev.judge_rubric(rows, RELEVANCE_TEMPLATE, fields)
+
+
+def batch_predict(spark: SparkSession, root: str) -> DataFrame:
+    """One answer per evaluation question: the text of the question's best hybrid-search hit."""
+    from corpuskit.plans import searching
+
+    return searching.answer_questions(spark, root)
+
+
+def evaluate_agent_run(spark: SparkSession, root: str, run_id: str = "eval-run") -> DataFrame:
+    """Score every evaluation row and log run metrics.
+
+    Rows are the evaluation questions with generated answers, plus the
+    answers already served (supplied outputs). Returns the run-level metrics.
+    """
+    generated = batch_predict(spark, root).select(F.concat(F.lit("q-"), F.col("line_no").cast("string")).alias("row_id"), "answer")
+    supplied = _served_answers(spark, root).select(F.col("request_id").alias("row_id"), "answer")
+    assessed = ev.evaluation_assessments(generated.unionByName(supplied), run_id)
+    return ev.aggregate_metrics(assessed.withColumn("assessment_id", F.concat_ws(":", "row_id", "name")))
+
+
+def judge_alignment_optimizer(spark: SparkSession, root: str) -> DataFrame:
+    """Re-map the relevance judge's scores so that its verdicts agree better with human scores."""
+    return ev.align_judge(ev.judge_human_pairs(_assessments(spark, root)))

@@ -195,16 +195,50 @@ def hybrid_search(spark: SparkSession, root: str) -> DataFrame:
 def latest_paper_on_topic(spark: SparkSession, root: str) -> DataFrame:
     """For each evaluation question, the newest paper among its top five hybrid-search hits."""
     index = _materialised_index(spark, root)
-    questions = read_eval_questions(read_table(spark, root, "eval_questions"))
-    requests = questions.select(
-        F.col("line_no").alias("query_id"), F.col("question").alias("query_text"),
-        F.lit(None).cast("string").alias("filters"), F.lit(5).alias("k"), F.lit("hybrid").alias("query_type"),
-        F.array(*[F.lit(c) for c in se.DEFAULT_RERANK_COLUMNS]).alias("rerank_columns"),
-    )
-    hits = search(spark, index, requests).join(index.select("id", "paper_id"), "id")
+    hits = search(spark, index, _question_requests(spark, root)).join(index.select("id", "paper_id"), "id")
     current = ch.papers_current(read_table(spark, root, "papers")).select("paper_id", "title", "published")
     newest_first = F.struct(F.col("published").isNull(), -F.col("published"), F.col("paper_id"))
     best = hits.join(current, "paper_id").groupBy("query_id").agg(
         F.min_by(F.struct("paper_id", "title", "published"), newest_first).alias("q")
     )
     return best.select(F.col("query_id").alias("line_no"), "q.paper_id", "q.title", "q.published")
+
+
+def _question_requests(spark: SparkSession, root: str) -> DataFrame:
+    questions = read_eval_questions(read_table(spark, root, "eval_questions"))
+    return questions.select(
+        F.col("line_no").alias("query_id"), F.col("question").alias("query_text"),
+        F.lit(None).cast("string").alias("filters"), F.lit(5).alias("k"), F.lit("hybrid").alias("query_type"),
+        F.array(*[F.lit(c) for c in se.DEFAULT_RERANK_COLUMNS]).alias("rerank_columns"),
+    )
+
+
+def answer_questions(spark: SparkSession, root: str) -> DataFrame:
+    """Answer each evaluation question with the text of its best hybrid-search hit."""
+    index = _materialised_index(spark, root)
+    questions = read_eval_questions(read_table(spark, root, "eval_questions"))
+    top = search(spark, index, _question_requests(spark, root)).where(F.col("rank") == 1)
+    return questions.join(top.select(F.col("query_id").alias("line_no"), F.col("text").alias("answer")), "line_no", "left").select(
+        "line_no", "question", "answer"
+    )
+
+
+def model_embed_chunks(spark: SparkSession, root: str, model=None) -> DataFrame:
+    """Embed index chunks and search questions with one pluggable model (default: the hashed embedder in numpy)."""
+    from corpuskit.operators import models
+
+    chunks = index_chunks(spark, root).select(F.lit("chunk").alias("kind"), F.col("id").alias("key"), "text")
+    questions = read_table(spark, root, "search_requests").select(
+        F.lit("query").alias("kind"), F.col("query_id").cast("string").alias("key"), F.col("query_text").alias("text")
+    )
+    return models.embed_with_model(chunks.unionByName(questions), model or models.hashed_model)
+
+
+def model_rerank(spark: SparkSession, root: str, model=None) -> DataFrame:
+    """Reorder the fused candidates of every request with a pluggable reranking model."""
+    from corpuskit.operators import models
+
+    index = _materialised_index(spark, root)
+    queries = _queries(spark, root)
+    cands = _fused(spark, index, queries, se.FUSION_DEPTH)
+    return models.rerank_with_model(cands, index, queries, model or models.overlap_model)
