@@ -25,8 +25,8 @@ INDEX_COLUMNS = [
 def hashed_embedding(col: Column | str, dim: int = DIM) -> Column:
     """The normalised signed-hash vector of a text column, as ``array<float>``.
 
-    One ``aggregate`` walks the token codes once (each code is ``2 * slot``
-    plus 1 when the sign is negative) into a vector of ``dim`` doubles; its
+    One ``aggregate`` walks the token codes once (each code is ``h mod 2 dim``:
+    its remainder by ``dim`` is the slot, its quotient the sign bit) into a vector of ``dim`` doubles; its
     finishing step divides by the norm. The code array is the aggregate's
     input, so tokenising and hashing happen once per text.
     """
@@ -36,8 +36,8 @@ def hashed_embedding(col: Column | str, dim: int = DIM) -> Column:
     )
 
     def add(acc: Column, code: Column) -> Column:
-        slot = F.floor(code / 2)
-        step = F.lit(1.0) - F.pmod(code, F.lit(2)) * 2
+        slot = F.pmod(code, F.lit(dim))
+        step = F.lit(1.0) - F.floor(code / dim) * 2
         return F.transform(acc, lambda x, i: F.when(i == slot, x + step).otherwise(x))
 
     def finish(acc: Column) -> Column:

@@ -113,7 +113,7 @@ def vector_topk_approx(spark: SparkSession, root: str, n_probe: int | None = Non
     index = _materialised_index(spark, root)
     assigned, cents = ivf.kmeans_cells(spark, index.select("id", "embedding"))
     cells = assigned.checkpoint()
-    probes = n_probe or max(1, round(len(cents) ** 0.5))
+    probes = n_probe or max(1, -(-3 * len(cents) // 4))
     return ivf.approx_topk(spark, index, cells, _queries(spark, root), cents, probes)
 
 
