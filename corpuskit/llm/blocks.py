@@ -23,8 +23,8 @@ _WORD = 1 << 64
 WHITE = np.zeros(256, bool)
 WHITE[[32, 9, 10, 11, 12, 13]] = True
 
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 
 
 def _random_bytes(seed: int) -> np.ndarray:
@@ -33,7 +33,7 @@ def _random_bytes(seed: int) -> np.ndarray:
 
 _BASES = (0x9E3779B97F4A7C15, 0xD1342543DE82EF95, 0x2545F4914F6CDD1D)
 _TABLES = [_random_bytes(seed) for seed in range(len(_BASES))]
-_FOLDED = [table[_LOWER] for table in _TABLES]
+_FOLDED = [table[LOWER] for table in _TABLES]
 _POWERS: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 

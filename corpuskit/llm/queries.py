@@ -5,7 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpuskit.llm import line_dedup, packing, quality, secret_scan, url_filter
+from corpuskit.llm import (
+    decontamination,
+    language_id,
+    line_dedup,
+    packing,
+    personal_data,
+    quality,
+    secret_scan,
+    url_filter,
+)
 from corpuskit.session import new_run_dir
 from corpuskit.sources.tables import read_table
 
@@ -63,3 +72,29 @@ def filter_urls(spark: SparkSession, sf_dir: str) -> DataFrame:
     known = labels.select("doc_id", bad.alias("bad"))
     labelled = pages.select("url", F.try_to_number(number, F.lit("9" * 18)).cast("long").alias("doc_id")).join(known, "doc_id")
     return url_filter.judge_urls(pages, labelled).select("page_id", "host", "path", "rule", "verdict")
+
+
+def predict_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of every document, learned from two thirds of the documents; the others are held out."""
+    documents = read_table(spark, sf_dir, "documents")
+    third = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3
+    held_out = F.coalesce(third == 1, F.lit(False))
+    tagger = language_id.train_tagger(documents.where(~held_out))
+    found = documents.select("doc_id", held_out.alias("held_out"), language_id.detect_language(F.col("text"), tagger).alias("f"))
+    return found.select("doc_id", "held_out", F.col("f.lang").alias("lang_pred"), F.col("f.score").alias("score"))
+
+
+def find_benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One row for each document and benchmark item that it holds, with the edits between item and passage."""
+    marked = decontamination.mark_leaks(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+    return marked.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.item_id", "leak.edits")
+
+
+def find_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Personal data in each document: counts and a digest of the patterns' findings, and all spans."""
+    documents = read_table(spark, sf_dir, "documents")
+    field = personal_data.train_field(documents)
+    found = documents.select("doc_id", personal_data.personal_spans(F.col("text"), field).alias("f"))
+    clear = F.col("f.clear")
+    counts = [_count(clear, kind) for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, _sha256(_listed(clear)).alias("base_sha256"), _listed(F.col("f.spans")).alias("spans"))
