@@ -191,6 +191,13 @@ def window_hashes(values: np.ndarray, width: int, seed: int = 0) -> np.ndarray:
     return mix((sums[width:] - sums[:n]) * inverse[:n])
 
 
+def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: int = 0) -> np.ndarray:
+    """A hash of the values in each range, in order; equal for equal sequences at any place."""
+    powers, inverse = _powers(len(values) + 1, seed)
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(values * powers[: len(values)], dtype=np.uint64)))
+    return mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
+
+
 def whole_windows(spans: Spans, width: int) -> np.ndarray:
     """For each start of :func:`window_hashes` over a block, whether the window lies within one row."""
     n = len(spans.starts) - width + 1

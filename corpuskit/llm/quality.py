@@ -174,27 +174,27 @@ def grow_forest(
 
 
 def fit_forest(documents: DataFrame, labels: DataFrame, limit: int = LABELLED_ROWS) -> Forest | None:
-    """Grow and calibrate a forest on at most ``limit`` labelled good documents; None if there are none.
+    """Grow a forest on the good ones of at most ``limit`` labelled documents and calibrate it; None without any.
 
-    The sample is the good labels with the smallest hashes of their ids, so reruns take the same documents.
+    The bad ones only widen the range of values that trees split. The sample is the labels with the smallest hashes of their ids, so reruns take the same documents.
     """
     chosen = (
-        labels.where("quality = 1 AND doc_id IS NOT NULL")
-        .select("doc_id").distinct()
+        labels.where("quality IS NOT NULL AND doc_id IS NOT NULL")
+        .groupBy("doc_id").agg(F.min("quality").alias("quality"))
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
     )
     stats = (
-        documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left_semi")
-        .select(F.xxhash64("doc_id").alias("place"), statistics(F.col("text")).alias("s"))
+        documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+        .select(F.xxhash64("doc_id").alias("place"), "quality", statistics(F.col("text")).alias("s"))
         .where(~base_failed(F.col("s")))
-        .select("place", "s.*").toPandas()
+        .select("place", "quality", "s.*").toPandas()
         .sort_values(["place", *COUNTS])
     )
-    if len(stats) < 2:
+    x, good = features(stats[COUNTS + _SHAPES].to_numpy()), (stats["quality"] == 1).to_numpy()
+    if good.sum() < 2:
         return None
-    x = features(stats[COUNTS + _SHAPES].to_numpy())
-    forest = grow_forest(x)
-    forest.threshold = float(np.quantile(forest.score(x), 1 - GOOD_REJECTED, method="higher"))
+    forest = grow_forest(x[good], x.min(0), x.max(0))
+    forest.threshold = float(np.quantile(forest.score(x[good]), 1 - GOOD_REJECTED, method="higher"))
     return forest
 
 

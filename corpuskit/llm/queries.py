@@ -10,6 +10,7 @@ from corpuskit.llm import (
     language_id,
     line_dedup,
     packing,
+    passage_dedup,
     personal_data,
     quality,
     secret_scan,
@@ -98,3 +99,11 @@ def find_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     clear = F.col("f.clear")
     counts = [_count(clear, kind) for kind in personal_data.KINDS]
     return found.select("doc_id", *counts, _sha256(_listed(clear)).alias("base_sha256"), _listed(F.col("f.spans")).alias("spans"))
+
+
+def drop_repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Words of each document, how many an earlier document's passages cover, and a digest of the rest."""
+    kept = F.col("kept")
+    cleaned = passage_dedup.drop_repeated_passages(read_table(spark, sf_dir, "documents"))
+    return cleaned.select("doc_id", kept["n_words"].alias("n_words"), kept["n_removed"].alias("n_removed"),
+                          _sha256(kept["text"]).alias("kept_sha256"))

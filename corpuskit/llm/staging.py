@@ -26,7 +26,7 @@ def row_bytes(table: DataFrame) -> int:
     fixed = 24 + 8 * len(table.columns)
     longs = [c for c, kind in table.dtypes if kind in ("string", "binary")]
     arrays = [c for c, kind in table.dtypes if kind.startswith("array")]
-    sums = [F.sum(F.octet_length(c)) for c in longs] + [F.sum(F.size(c) * 8) for c in arrays]
+    sums = [F.sum(F.octet_length(c)) for c in longs] + [F.sum(F.size(c) * 24) for c in arrays]
     counted = table.agg(F.count(F.lit(1)), *sums).first()
     return counted[0] * fixed + sum(x or 0 for x in counted[1:])
 
