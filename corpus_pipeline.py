@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpuskit.llm import line_dedup, packing, quality
+from corpuskit.llm import decontamination, line_dedup, near_duplicates, packing, quality
 from corpuskit.llm.staging import written
 from corpuskit.sources.tables import read_table
 
@@ -24,6 +24,17 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return line_dedup.drop_common_lines(docs).withColumn("text", F.col("kept.text")).select(docs.columns)
 
 
+def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document of each group of near-duplicates."""
+    return near_duplicates.keep_one_of_each(docs)
+
+
+def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents that hold a benchmark item."""
+    marked = decontamination.mark_leaks(docs, read_table(spark, sf_dir, "benchmark"))
+    return marked.where(F.size("leaks") == 0).select(docs.columns)
+
+
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the documents and pack them into training sequences."""
     return packing.pack_documents(docs)
@@ -32,6 +43,8 @@ def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 STAGES = [
     ("quality rules", keep_good_documents),
     ("line dedup", drop_shared_lines),
+    ("n-gram Jaccard join", keep_one_near_duplicate),
+    ("benchmark decontamination", drop_benchmark_leaks),
     ("best-fit packing", pack_into_sequences),
 ]
 

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpuskit.llm.blocks import Block, Spans, blocks, hashes, mix, range_hashes, whole_windows, window_hashes, words
-from corpuskit.llm.staging import join_sized, row_key, written
+from corpuskit.llm.staging import row_key, written
 
 WINDOW = 50
 ANCHOR_WORDS = 8
@@ -192,17 +192,17 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     mixed = distinct.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.min("holder").alias("a"), F.max("holder").alias("b"))
     mixed = written(mixed.where("n > 1 AND a < b").select("anchor"), "mixed-anchors")
     unclear = (
-        join_sized(groups, mixed, "anchor", "left_semi").join(distinct, same).where("doc = holder")
+        groups.join(mixed, "anchor", "left_semi").join(distinct, same).where("doc = holder")
         .groupBy("row").agg(F.collect_set(F.struct("first", "windows")).alias("groups"))
     )
-    texts = join_sized(source, written(unclear, "unclear-groups"), "row", "inner")
+    texts = source.join(written(unclear, "unclear-groups"), "row")
     windows = written(
         texts.select("doc", "row", "groups", "text").mapInArrow(_windows, "doc long, row long, low long, high long, first int"),
         "single-windows",
     )
     least = windows.groupBy("low", "high").agg(F.min("doc").alias("a"), F.max("doc").alias("b")).where("a < b")
     single = (
-        join_sized(windows, written(least.select("low", "high", "a"), "repeated-windows"), ["low", "high"], "inner")
+        windows.join(least.select("low", "high", "a"), ["low", "high"])
         .where("doc > a").select("row", "first", (F.col("first") + WINDOW).alias("end"))
     )
     return whole.union(single)
@@ -242,5 +242,5 @@ def drop_repeated_passages(documents: DataFrame) -> DataFrame:
     cuts = repeated_passages(documents).groupBy(F.col("row").alias("_row")).agg(
         F.collect_set(F.struct("first", "end")).alias("_cuts")
     )
-    joined = join_sized(documents.withColumn("_row", row_key()), written(cuts, "passage-cuts"), "_row", "left")
+    joined = documents.withColumn("_row", row_key()).join(written(cuts, "passage-cuts"), "_row", "left")
     return joined.withColumn("kept", kept_words(F.col("text"), F.col("_cuts"))).drop("_row", "_cuts")

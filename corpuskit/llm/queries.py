@@ -9,6 +9,7 @@ from corpuskit.llm import (
     decontamination,
     language_id,
     line_dedup,
+    near_duplicates,
     packing,
     passage_dedup,
     personal_data,
@@ -107,3 +108,8 @@ def drop_repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     cleaned = passage_dedup.drop_repeated_passages(read_table(spark, sf_dir, "documents"))
     return cleaned.select("doc_id", kept["n_words"].alias("n_words"), kept["n_removed"].alias("n_removed"),
                           _sha256(kept["text"]).alias("kept_sha256"))
+
+
+def group_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The near-duplicate group of every document, named by its smallest document id."""
+    return near_duplicates.link_documents(read_table(spark, sf_dir, "documents")).select("doc_id", "n_shingles", "component_id")

@@ -96,7 +96,7 @@ def scan_into_ledger(files: DataFrame, ledger_path: str, rules: tuple[Rule, ...]
     due = (
         addressed.groupBy("blob").agg(F.min("row").alias("row")).join(seen, "blob", "left")
         .withColumn("due", F.array_except(wanted, F.coalesce("seen", F.array().cast("array<string>"))))
-        .where(F.size("due") > 0).select("row", "blob", "due")
+        .where(F.size("due") > 0).select("row", "due")
     )
     texts = files.select(row_key().alias("row"), F.coalesce("text", F.lit("")).alias("text"))
     unseen = join_sized(texts, written(due, "unseen-contents"), "row", "inner")
@@ -104,7 +104,7 @@ def scan_into_ledger(files: DataFrame, ledger_path: str, rules: tuple[Rule, ...]
         F.when(F.array_contains("due", r.key), rule_spans(F.col("text"), r)).otherwise(F.array().cast(f"array<{_SPAN}>"))
         for r in rules
     ])
-    unseen.select("blob", F.col("due").alias("rules"), spans.alias("spans")).write.mode("append").parquet(ledger_path)
+    unseen.select(content_address(F.col("text")).alias("blob"), F.col("due").alias("rules"), spans.alias("spans")).write.mode("append").parquet(ledger_path)
     return addressed
 
 
