@@ -47,6 +47,11 @@ def window_bounds(papers: DataFrame, now: datetime, lookback_hours: int = LOOKBA
     return int(row["window_start"]), int(row["window_end"])
 
 
+def earlier_batches(papers: DataFrame, now: datetime) -> DataFrame:
+    """Stored papers without the batch of the run at ``now``, so that a rerun gets the window of the first try."""
+    return papers.where(F.col("processed").isNull() | (F.col("processed") != stamps.stamp_of(now)))
+
+
 def select_feed_window(feed: DataFrame, start: int, end: int, category: str = CATEGORY) -> DataFrame:
     """Feed rows listing ``category`` exactly whose submission minute lies in ``[start, end]``; repeats stay."""
     published = stamps.minute_stamp("published_ts")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +28,7 @@ def run_daily_ingest(
     """One scheduled run against the tables below ``lake``; returns a one-row summary."""
     papers_path, parsed_path, chunks_path = (f"{lake}/{n}.parquet" for n in ("papers", "parsed_docs", "chunks"))
     stored = spark.read.schema(ingest.PAPERS_SCHEMA).parquet(papers_path)
-    start, end = ingest.window_bounds(stored, now)
+    start, end = ingest.window_bounds(ingest.earlier_batches(stored, now), now)
     batch = ingest.new_paper_batch(feed, stored, files, start, end, lake_root).select(*ingest.PAPER_COLUMNS).checkpoint()
     n_papers = batch.count()
     if n_papers == 0:
@@ -44,7 +45,9 @@ def run_daily_ingest(
     previous = f"{lake}/index-{b1}"
     try:
         start_index = spark.read.parquet(previous)
-    except Exception:
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         start_index = ix.build_vector_index(ch.index_chunks(ch.build_chunks_current(all_docs, papers_after, b1)))
     changes = ch.chunk_changes_rows(all_docs, papers_after, b1, b2)
     ix.apply_changes(start_index, changes).write.mode("overwrite").parquet(f"{lake}/index-{b2}")

@@ -70,7 +70,7 @@ def run_paper_ingest(
     papers (nothing when it is empty) and returns the batch as stored.
     """
     stored = spark.read.schema(ingest.PAPERS_SCHEMA).parquet(papers_path)
-    start, end = ingest.window_bounds(stored, now)
+    start, end = ingest.window_bounds(ingest.earlier_batches(stored, now), now)
     append_rows(ingest.document_status(feed, files).where(F.col("status") != "present"), report_path)
     batch = ingest.new_paper_batch(feed, stored, files, start, end, lake_root).select(*ingest.PAPER_COLUMNS)
     if batch.isEmpty():

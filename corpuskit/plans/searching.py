@@ -166,21 +166,27 @@ def search(spark: SparkSession, index: DataFrame, requests: DataFrame) -> DataFr
     queries = se.prepare_queries(requests).where("filter_valid")
     postings, n, avgdl = _bm25(spark, index)
     meta = index.select("id", *se.FILTER_COLUMNS)
-    vec = se.vector_topk(index, queries, depth=se.FUSION_DEPTH, use_filters=True, n_chunks=n)
+    is_hybrid = F.col("query_type") == "hybrid"
+    ranked = queries.withColumn("k", F.when(is_hybrid, F.lit(se.FUSION_DEPTH)).otherwise(F.col("k")))
+    vec = se.vector_topk(index, ranked.where("query_type <> 'full_text'"), use_filters=True, n_chunks=n)
     kw_all = se.bm25_scores(postings, queries, n, avgdl).join(meta, "id").join(
-        queries.select("query_id", "filters", "k"), "query_id"
+        ranked.where("query_type <> 'ann'").select("query_id", "filters", "k"), "query_id"
     ).where(se.passes_filters(F.col("filters")))
-    kw = se.rank_hits(kw_all.select("query_id", "id", "score", F.lit(se.FUSION_DEPTH).alias("d")), "d").select(
+    kw = se.rank_hits(kw_all.select("query_id", "id", "score", "k"), "k").select(
         "query_id", "rank", "id", "score"
     )
-    mode = queries.select("query_id", "query_type", "k", F.col("rerank_columns").isNull().alias("plain"))
+    mode = queries.select("query_id", "query_type", "k")
     ann = vec.join(mode, "query_id").where((F.col("query_type") == "ann") & (F.col("rank") <= F.col("k")))
     full = kw.join(mode, "query_id").where((F.col("query_type") == "full_text") & (F.col("rank") <= F.col("k")))
-    hyb_q = queries.where(F.col("query_type") == "hybrid")
-    fused = se.rrf_fuse(vec.join(hyb_q.select("query_id"), "query_id"), kw.join(hyb_q.select("query_id"), "query_id"), hyb_q,
-                        depth=se.FUSION_DEPTH)
-    plain = fused.join(mode, "query_id").where(F.col("plain") & (F.col("rank") <= F.col("k")))
-    reranked = se.rerank_overlap(fused.join(mode.where(~F.col("plain")).select("query_id"), "query_id"), index, hyb_q)
+    hybrid = queries.where(is_hybrid)
+
+    def fused(some: DataFrame, depth: int | None) -> DataFrame:
+        ids = some.select("query_id")
+        return se.rrf_fuse(vec.join(ids, "query_id"), kw.join(ids, "query_id"), some, depth=depth)
+
+    plain = fused(hybrid.where("rerank_columns IS NULL"), None)
+    to_rerank = hybrid.where("rerank_columns IS NOT NULL")
+    reranked = se.rerank_overlap(fused(to_rerank, se.FUSION_DEPTH), index, to_rerank)
     cols = ["query_id", "rank", "id", "score"]
     hits = ann.select(*cols).unionByName(full.select(*cols)).unionByName(plain.select(*cols)).unionByName(reranked.select(*cols))
     return hits.join(index.select("id", "text"), "id").select("query_id", F.col("rank").cast("int").alias("rank"), "id", "text", "score")

@@ -148,3 +148,26 @@ def test_filter_index_matches_brute_force(spark, corpus):
                         int(cv) == int(str(v)) if k in ("year", "month", "day") else cv == str(v))
                 n += ok
         assert got[req.query_id] == (valid, n)
+
+
+def test_search_returns_all_k_rows(spark):
+    """More rows are asked for than the halves of a fusion hold."""
+    root = data_dir(SCALE)
+    index = searching.vector_index_build(spark, root)
+    word = Counter(w for r in index.select("text").collect() for w in {x.lower() for x in r.text.split() if x.isalpha()})
+    common = word.most_common(1)[0][0]
+    requests = spark.read.parquet(f"{root}/search_requests.parquet").limit(3).collect()
+    kinds = ["ann", "full_text", "hybrid"]
+    rows = [{**r.asDict(), "query_id": i, "query_text": common, "filters": None, "k": 80, "query_type": kind, "rerank_columns": None}
+            for i, (r, kind) in enumerate(zip(requests, kinds))]
+    schema = spark.read.parquet(f"{root}/search_requests.parquet").schema
+    got = Counter(r.query_id for r in searching.search(spark, index, spark.createDataFrame(rows, schema)).collect())
+    assert got[0] == 80 and got[1] == 80 and 50 <= got[2] <= 80
+
+
+def test_unsettled_cells_are_refused(spark):
+    from corpuskit.operators import ivf
+
+    vectors = searching.embed_chunks(spark, data_dir(SCALE)).select("id", "embedding")
+    with pytest.raises(RuntimeError, match="still move"):
+        ivf.kmeans_cells(spark, vectors, max_iter=1)
