@@ -6,9 +6,10 @@ subset in both. The hashes of subsets are the index. Segments may also be *wide*
 they are indexed with every subset that lacks one shingle, and then stand one
 difference. Each band takes the mix of segments that costs least.
 
-Sets that share an index entry are linked in a random order that changes from
-entry to entry, so large groups give few pairs for each member. A parity sketch
-rules out pairs that differ too much, and the rest are compared exactly.
+Sets that share an index entry are first paired in a random order that changes
+from entry to entry, so large groups give few pairs for each member. A parity
+sketch rules out pairs that differ too much, and the rest are compared exactly.
+Entries that still hold several components are then compared across them.
 
 Texts are read with A-Z in lower case. Equal sets are one node. Null texts and
 texts without words link with nothing.
@@ -25,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpuskit.llm.blocks import Block, blocks, hashes, mix, range_hashes, whole_windows, window_hashes, words
-from corpuskit.llm.staging import row_key, written
+from corpuskit.llm.staging import join_sized, row_key, written
 
 SHINGLE = 5
 #: Two sets link from this share of common shingles, in percent.
@@ -34,6 +35,8 @@ _BAND_GROWTH = 1.25
 _SMALLEST = 5
 #: Index entries that a chance match between unlike sets is worth.
 _CHANCE_COST = 30
+#: Partners in other components that a member of an index entry is compared with at most, on average.
+_PARTNERS = 32
 _HALF = np.uint64(32)
 
 
@@ -149,27 +152,29 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.record_batch([pa.array(entry.view(np.int64)), pa.array(node)], names=["entry", "node"])
 
 
-def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Link each node of a sorted entry to the one before it and to the entry's first."""
-    entry0 = first0 = last0 = None
+def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of sorted entries that several nodes share, each with the node before it and the entry's first."""
+
+    def rows(of: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch([pa.array(column) for column in of[:4]], names=["entry", "node", "before", "first"])
+
+    held = np.zeros((5, 0), np.int64)
     for batch in batches:
-        if not batch.num_rows:
+        entry = np.append(held[0], np.asarray(batch.column("entry")))
+        node = np.append(held[1], np.asarray(batch.column("node")))
+        once = np.concatenate(([True], (entry[1:] != entry[:-1]) | (node[1:] != node[:-1])))[: len(entry)]
+        entry, node = entry[once], node[once]
+        if not len(entry):
             continue
-        entry, node = np.asarray(batch.column("entry")), np.asarray(batch.column("node"))
-        if entry0 is not None:
-            entry, node = np.append(entry0, entry), np.append(last0, node)
         new = np.concatenate(([True], entry[1:] != entry[:-1]))
-        begins = np.flatnonzero(new)
-        first = node[begins]
-        if entry0 is not None:
-            first[0] = first0
-        first = first[np.cumsum(new) - 1]
-        later = np.flatnonzero(~new)
-        a = np.concatenate((node[later - 1], first[later]))
-        b = np.concatenate((node[later], node[later]))
-        pair = np.unique(np.column_stack((np.minimum(a, b), np.maximum(a, b)))[a != b], axis=0)
-        yield pa.record_batch([pa.array(pair[:, 0]), pa.array(pair[:, 1])], names=["a", "b"])
-        entry0, first0, last0 = entry[-1], first[-1], node[-1]
+        before, first, joined = np.where(new, node, np.roll(node, 1)), node[new], ~new
+        if held.size:
+            before[0], first[0], joined[0] = held[2:, 0]
+        joined |= np.append(~new[1:], False)
+        table = np.stack((entry, node, before, first[np.cumsum(new) - 1], joined.astype(np.int64)))
+        yield rows(table[:, :-1][:, joined[:-1]])
+        held = table[:, -1:]
+    yield rows(held[:, held[4] > 0])
 
 
 def _differences(a: Column, b: Column) -> Column:
@@ -225,6 +230,24 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
+def _across(shared: DataFrame, nodes: DataFrame, found: DataFrame) -> DataFrame:
+    """Pairs of nodes of similar size that share an entry but are not in one component yet.
+
+    Most entries hold few nodes, or one large component and few others. All their
+    pairs across components come out, at most ``_PARTNERS`` a member on average.
+    """
+    groups = nodes.join(found, "node", "left").select("node", "n_shingles", F.coalesce("component", "node").alias("group"))
+    members = written(shared.select("entry", "node").join(groups, "node"), "members")
+    counted = members.groupBy("entry", "group").agg(F.count(F.lit(1)).alias("n"))
+    counted = counted.groupBy("entry").agg(F.sum("n").alias("m"), F.sum(F.col("n") * F.col("n")).alias("inside"))
+    mixed = counted.where("inside < m * m").where(F.col("m") * F.col("m") - F.col("inside") <= 2 * _PARTNERS * F.col("m"))
+    left = written(members.join(mixed.select("entry"), "entry"), "mixed")
+    right = left.select("entry", F.col("node").alias("b"), F.col("n_shingles").alias("n_b"), F.col("group").alias("other"))
+    near = F.least("n_shingles", "n_b") * 100 >= F.greatest("n_shingles", "n_b") * SIMILAR_PERCENT
+    pairs = left.join(right, "entry").where(near & (F.col("group") < F.col("other")))
+    return pairs.select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct()
+
+
 def link_documents(documents: DataFrame) -> DataFrame:
     """One row per document row: ``doc_id``, ``row``, ``n_shingles``, ``component_id`` and ``kept_row``.
 
@@ -235,37 +258,48 @@ def link_documents(documents: DataFrame) -> DataFrame:
     sets = written(source.mapInArrow(_describe, "doc_id long, row long, n_shingles long, node long, sketch binary"), "sets")
     entries = source.select("text").mapInArrow(_index, "entry long, node long")
     spread = entries.repartition("entry").sortWithinPartitions("entry", F.xxhash64("entry", "node"))
-    pairs = written(spread.mapInArrow(_pairs, "a long, b long").groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared")), "pairs")
-
+    shared = written(spread.mapInArrow(_shared, "entry long, node long, before long, first long"), "shared")
     nodes = written(sets.where("n_shingles > 0").dropDuplicates(["node"]).select("node", "row", "n_shingles", "sketch"), "nodes")
 
     def side(name: str) -> DataFrame:
         return nodes.select(F.col("node").alias(name), F.col("n_shingles").alias(f"n_{name}"), F.col("sketch").alias(f"s_{name}"))
 
-    size = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * SIMILAR_PERCENT
-    budget = (F.col("n_a") + F.col("n_b")) * (100 - SIMILAR_PERCENT) / (100 + SIMILAR_PERCENT)
-    likely = written(
-        pairs.join(side("a"), "a").join(side("b"), "b").where(size)
-        .withColumn("apart", _differences(F.col("s_a"), F.col("s_b"))).where(F.col("apart") <= budget)
-        .select("a", "b", "apart"), "likely-pairs",
-    )
-    wanted = likely.select(F.col("a").alias("node")).union(likely.select("b")).distinct()
-    rows = nodes.join(wanted, "node", "left_semi").select("node", "row")
-    texts = written(source.select("row", "text").dropDuplicates(["row"]).join(rows, "row").select("node", "text"), "likely-texts")
+    def likely(pairs: DataFrame) -> DataFrame:
+        size = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * SIMILAR_PERCENT
+        budget = (F.col("n_a") + F.col("n_b")) * (100 - SIMILAR_PERCENT) / (100 + SIMILAR_PERCENT)
+        compared = pairs.join(side("a"), "a").join(side("b"), "b").where(size)
+        compared = compared.withColumn("apart", _differences(F.col("s_a"), F.col("s_b")))
+        return written(compared.where(F.col("apart") <= budget).select("a", "b", "apart"), "likely-pairs")
 
-    def verified(some: DataFrame) -> DataFrame:
-        left, right = (texts.select(F.col("node").alias(x), F.col("text").alias(f"t_{x}")) for x in "ab")
-        return written(some.join(left, "a").join(right, "b").where(_similar(F.col("t_a"), F.col("t_b"))).select("a", "b"), "verified")
+    def texts_of(pairs: DataFrame) -> DataFrame:
+        wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+        rows = written(nodes.join(wanted, "node", "left_semi").select("node", "row"), "likely-rows")
+        return written(join_sized(source.select("row", "text"), rows, "row", "inner").dropDuplicates(["node"]).select("node", "text"), "likely-texts")
 
-    best = likely.groupBy("b").agg(F.min_by("a", F.struct("apart", "a")).alias("a")).select("a", "b")
-    links = verified(best)
+    def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+        left, right = (texts.select(F.col("node").alias(x), F.col("text").alias(f"t_{x}")) for x in "ab")
+        both = pairs.join(left, "a").join(right, "b")
+        return written(both.where(_similar(F.col("t_a"), F.col("t_b"))).select("a", "b"), "verified")
+
+    def apart(pairs: DataFrame, found: DataFrame) -> DataFrame:
+        for x in "ab":
+            label = found.select(F.col("node").alias(x), F.col("component").alias(f"c_{x}"))
+            pairs = pairs.join(label, x, "left").withColumn(f"c_{x}", F.coalesce(f"c_{x}", x))
+        return pairs.where("c_a <> c_b").select("a", "b")
+
+    beside = [shared.select(F.least(x, "node").alias("a"), F.greatest(x, "node").alias("b")) for x in ("before", "first")]
+    first_pairs = likely(beside[0].union(beside[1]).where("a <> b").distinct())
+    texts = texts_of(first_pairs)
+    best = first_pairs.groupBy("b").agg(F.min_by("a", F.struct("apart", "a")).alias("a")).select("a", "b")
+    links = verified(best, texts)
+    rest = apart(first_pairs, components(links)).join(best, ["a", "b"], "left_anti")
+    links = links.union(verified(rest, texts))
     found = components(links)
-    labelled = likely
-    for x in "ab":
-        label = found.select(F.col("node").alias(x), F.col("component").alias(f"c_{x}"))
-        labelled = labelled.join(label, x, "left").withColumn(f"c_{x}", F.coalesce(f"c_{x}", x))
-    rest = labelled.where("c_a <> c_b").select("a", "b").join(best, ["a", "b"], "left_anti")
-    found = components(links.union(verified(rest)))
+
+    last = likely(_across(shared, nodes, found).join(first_pairs, ["a", "b"], "left_anti"))
+    more = verified(last.select("a", "b"), texts_of(last))
+    if not more.isEmpty():
+        found = components(links.union(more))
 
     joined = sets.join(found, "node", "left").withColumn("group", F.when(F.col("n_shingles") > 0, F.coalesce("component", "node")))
     joined = written(joined.select("doc_id", "row", "n_shingles", "group"), "grouped")
