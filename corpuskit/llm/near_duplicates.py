@@ -31,10 +31,10 @@ from corpuskit.llm.staging import join_sized, row_key, written
 SHINGLE = 5
 #: Two sets link from this share of common shingles, in percent.
 SIMILAR_PERCENT = 80
-_BAND_GROWTH = 1.25
+_BAND_GROWTH = 1.5
 _SMALLEST = 5
 #: Index entries that a chance match between unlike sets is worth.
-_CHANCE_COST = 30
+_CHANCE_COST = 5
 #: Partners in other components that a member of an index entry is compared with at most, on average.
 _PARTNERS = 32
 _HALF = np.uint64(32)
