@@ -153,12 +153,12 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows of sorted entries that several nodes share, each with the node before it and the entry's first."""
+    """Rows of sorted entries that several nodes share, each with the node before it."""
 
     def rows(of: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch([pa.array(column) for column in of[:4]], names=["entry", "node", "before", "first"])
+        return pa.record_batch([pa.array(column) for column in of[:3]], names=["entry", "node", "before"])
 
-    held = np.zeros((5, 0), np.int64)
+    held = np.zeros((4, 0), np.int64)
     for batch in batches:
         entry = np.append(held[0], np.asarray(batch.column("entry")))
         node = np.append(held[1], np.asarray(batch.column("node")))
@@ -167,14 +167,14 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not len(entry):
             continue
         new = np.concatenate(([True], entry[1:] != entry[:-1]))
-        before, first, joined = np.where(new, node, np.roll(node, 1)), node[new], ~new
+        before, joined = np.where(new, node, np.roll(node, 1)), ~new
         if held.size:
-            before[0], first[0], joined[0] = held[2:, 0]
+            before[0], joined[0] = held[2:, 0]
         joined |= np.append(~new[1:], False)
-        table = np.stack((entry, node, before, first[np.cumsum(new) - 1], joined.astype(np.int64)))
+        table = np.stack((entry, node, before, joined.astype(np.int64)))
         yield rows(table[:, :-1][:, joined[:-1]])
         held = table[:, -1:]
-    yield rows(held[:, held[4] > 0])
+    yield rows(held[:, held[3] > 0])
 
 
 def _differences(a: Column, b: Column) -> Column:
@@ -258,7 +258,7 @@ def link_documents(documents: DataFrame) -> DataFrame:
     sets = written(source.mapInArrow(_describe, "doc_id long, row long, n_shingles long, node long, sketch binary"), "sets")
     entries = source.select("text").mapInArrow(_index, "entry long, node long")
     spread = entries.repartition("entry").sortWithinPartitions("entry", F.xxhash64("entry", "node"))
-    shared = written(spread.mapInArrow(_shared, "entry long, node long, before long, first long"), "shared")
+    shared = written(spread.mapInArrow(_shared, "entry long, node long, before long"), "shared")
     nodes = written(sets.where("n_shingles > 0").dropDuplicates(["node"]).select("node", "row", "n_shingles", "sketch"), "nodes")
 
     def side(name: str) -> DataFrame:
@@ -287,8 +287,8 @@ def link_documents(documents: DataFrame) -> DataFrame:
             pairs = pairs.join(label, x, "left").withColumn(f"c_{x}", F.coalesce(f"c_{x}", x))
         return pairs.where("c_a <> c_b").select("a", "b")
 
-    beside = [shared.select(F.least(x, "node").alias("a"), F.greatest(x, "node").alias("b")) for x in ("before", "first")]
-    first_pairs = likely(beside[0].union(beside[1]).where("a <> b").distinct())
+    beside = shared.select(F.least("before", "node").alias("a"), F.greatest("before", "node").alias("b"))
+    first_pairs = likely(beside.where("a <> b").distinct())
     texts = texts_of(first_pairs)
     best = first_pairs.groupBy("b").agg(F.min_by("a", F.struct("apart", "a")).alias("a")).select("a", "b")
     links = verified(best, texts)
