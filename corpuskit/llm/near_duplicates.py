@@ -62,8 +62,8 @@ def _nodes(row: np.ndarray, values: np.ndarray, sizes: np.ndarray) -> np.ndarray
 
 
 def _sketches(row: np.ndarray, values: np.ndarray, sizes: np.ndarray) -> list[bytes]:
-    """Parity of the shingles on each of about 2 to 4 bits a shingle; halves fold onto each other by xor."""
-    bits = 1 << (np.ceil(np.log2(np.maximum(sizes, 32))).astype(np.int64) + 1)
+    """Parity of the shingles on each of about 1 to 2 bits a shingle; halves fold onto each other by xor."""
+    bits = 1 << (np.ceil(np.log2(np.maximum(sizes, 32))).astype(np.int64))
     begin = np.concatenate(([0], np.cumsum(bits)))
     flat = begin[row] + (values & (bits[row] - 1).astype(np.uint64)).astype(np.int64)
     packed = np.packbits((np.bincount(flat, minlength=begin[-1]) & 1).astype(np.uint8), bitorder="little").tobytes()
