@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 # The parts of a parser document that the chunker reads.
 PARSED_DOC_SCHEMA = "document struct<elements: array<struct<id: string, type: string, content: string>>>"
 
+# The same document with its elements still as text.
+_RAW_ELEMENTS_SCHEMA = "document struct<elements: array<string>>"
+_ELEMENT_SCHEMA = "id string, type string, content string"
+
 # The parts of a served response that hold the answer text.
 RESPONSE_SCHEMA = "output array<struct<type: string, role: string, content: array<struct<type: string, text: string>>>>"
 
@@ -23,8 +27,13 @@ def _c(col: Column | str) -> Column:
 
 
 def is_json_object(col: Column | str) -> Column:
-    """True when the text parses as a JSON object; false for null, arrays, scalars and broken text."""
-    return F.json_object_keys(_c(col)).isNotNull()
+    """True when the whole text is one JSON object; false for null, arrays, scalars, broken text and text after the object.
+
+    The readers stop behind the first value, so the text is also read as a member of a larger object.
+    """
+    around = F.concat(F.lit('{"text":'), _c(col), F.lit(',"end":0}'))
+    whole = F.json_object_keys(around) == F.array(F.lit("text"), F.lit("end"))
+    return F.coalesce(F.json_object_keys(_c(col)).isNotNull() & whole, F.lit(False))
 
 
 def parse_document(col: Column | str) -> Column:
@@ -32,6 +41,17 @@ def parse_document(col: Column | str) -> Column:
     return F.when(is_json_object(col), F.from_json(_c(col), PARSED_DOC_SCHEMA))
 
 
+def document_elements(col: Column | str) -> Column:
+    """Elements of a parser document; null when the text is not a JSON object or has no array of elements.
+
+    One item that is not an object makes the typed reader give up on the array.
+    Then each item is read by itself, and only such items come out empty.
+    """
+    raw = F.when(is_json_object(col), F.from_json(_c(col), _RAW_ELEMENTS_SCHEMA))["document"]["elements"]
+    single = F.transform(raw, lambda item: F.from_json(item, _ELEMENT_SCHEMA))
+    return F.coalesce(parse_document(col)["document"]["elements"], single)
+
+
 def parse_response(col: Column | str) -> Column:
     """Served response struct; null unless the text is a JSON object."""
     return F.when(is_json_object(col), F.from_json(_c(col), RESPONSE_SCHEMA))

@@ -55,17 +55,18 @@ def latest_batch(df: DataFrame) -> int | None:
     return None if row is None else row["b"]
 
 
-def text_elements(docs: DataFrame) -> DataFrame:
+def text_elements(docs: DataFrame, *keys: str) -> DataFrame:
     """One row per ``text`` element of each readable document, with its 0-based position.
 
     Missing or null ids and contents become ''; documents without text
-    elements produce no rows.
+    elements produce no rows. ``keys`` are further columns to carry along.
     """
     parsed = docs.where("readable").select(
-        "paper_id", "processed", jsonpaths.parse_document("parsed_content")["document"]["elements"].alias("els")
+        *keys, "paper_id", "processed", jsonpaths.document_elements("parsed_content").alias("els")
     )
-    exploded = parsed.select("paper_id", "processed", F.posexplode("els").alias("position", "el"))
+    exploded = parsed.select(*keys, "paper_id", "processed", F.posexplode("els").alias("position", "el"))
     return exploded.where(F.col("el.type") == "text").select(
+        *keys,
         "paper_id",
         "processed",
         F.col("position").cast("int").alias("position"),
@@ -105,9 +106,10 @@ def paper_metadata(papers: DataFrame) -> DataFrame:
     return papers.groupBy("paper_id").agg(F.max_by(meta, order).alias("m")).select("paper_id", "m.*")
 
 
-def chunk_rows(elements: DataFrame) -> DataFrame:
+def chunk_rows(elements: DataFrame, *keys: str) -> DataFrame:
     """Key, clean and order the columns of text elements (metadata not yet attached)."""
     return elements.select(
+        *keys,
         "paper_id",
         "chunk_id",
         "position",
@@ -169,29 +171,39 @@ def changed_papers(docs: DataFrame, b2: int) -> DataFrame:
     return docs.where(F.col("readable") & (F.col("processed") == b2)).select("paper_id").distinct()
 
 
+def papers_holding(ids: DataFrame) -> DataFrame:
+    """Papers that can have a chunk with one of the ids: an id is the paper id, an underscore and the chunk id."""
+    parts = F.split("id", "_")
+    cuts = F.when(F.size(parts) > 1, F.sequence(F.lit(1), F.size(parts) - 1))
+    return ids.select(
+        F.explode(F.transform(cuts, lambda n: F.array_join(F.slice(parts, 1, n), "_"))).alias("paper_id")
+    ).distinct()
+
+
 def chunk_changes_rows(docs: DataFrame, papers: DataFrame, b1: int | None, b2: int) -> DataFrame:
     """Full rows of the chunks that differ between State(b1) and State(b2).
 
-    Only papers with a readable parse in ``b2`` can differ, so both states are
-    computed for those papers alone. Returns ``id``, ``change`` and the before
-    and after rows as structs (``before``/``after``).
+    Only ids that a paper with a readable parse in ``b2`` has or had can
+    differ. Both states are computed for these ids, with every other paper that
+    shares one: an id stands for its chunk with the lowest (paper_id, position),
+    as in the index. Returns ``id``, ``change`` and the before and after rows as
+    structs (``before``/``after``).
     """
-    affected = changed_papers(docs, b2)
-    after_docs = docs.where(F.col("readable") & (F.col("processed") == b2))
-    after = build_chunks(after_docs, papers)
-    if b1 is None:
-        before = after.limit(0)
-    else:
-        before_docs = current_documents(docs.join(affected, "paper_id", "left_semi"), b1)
-        before = build_chunks(before_docs, papers)
-    order = ["position", "paper_id"]
-    before = one_per_id(before, order)
-    after = one_per_id(after, order)
+
+    def state(of: DataFrame, upto: int | None) -> DataFrame:
+        current = current_documents(of, upto)
+        return current if upto is not None else current.limit(0)
+
+    changed = docs.join(changed_papers(docs, b2), "paper_id", "left_semi")
+    had, has = (chunk_rows(text_elements(state(changed, b))).select("id") for b in (b1, b2))
+    ids = had.union(has).distinct()
+    near = docs.join(papers_holding(ids), "paper_id", "left_semi")
+    before, after = (index_chunks(build_chunks(state(near, b), papers).join(ids, "id", "left_semi").select(*CHUNK_COLUMNS)) for b in (b1, b2))
     cols = CHUNK_COLUMNS
     joined = before.select("id", F.struct(*cols).alias("before")).join(
         after.select("id", F.struct(*cols).alias("after")), "id", "full_outer"
     )
-    compared = ["text", "title", "summary", "authors", "year", "month", "day", "processed"]
+    compared = ["paper_id", "chunk_id", "text", "title", "summary", "authors", "year", "month", "day", "processed"]
     same = F.lit(True)
     for c in compared:
         same = same & F.col("before." + c).eqNullSafe(F.col("after." + c))

@@ -7,6 +7,8 @@ code, judge and human scores compare on the same scale.
 
 from __future__ import annotations
 
+import re
+import time
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -14,7 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpuskit.functions import text
+from corpuskit.operators import serving
 
+WORD = re.compile(r"\w+")
+SENTENCE_END = re.compile(r"(?<=[.!?])\s+")
 DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 
@@ -141,7 +146,7 @@ GUIDELINES = {
         "forbidden": [r"\bstupid\b", r"\bidiot\b", r"\bshut up\b", r"\bdumb\b", r"\bwhatever\b"],
     },
     "hook_in_post": {
-        "required": [r"^\W*\S[^.!?\n]{0,200}[?!]|^\W*(did you know|imagine|what if|new paper|ever wondered)"],
+        "required": [r"^\W*\S[^.!?\n]*[?!]|^\W*(did you know|imagine|what if|new paper|ever wondered)"],
         "forbidden": [],
     },
     "escalation_handling": {
@@ -215,18 +220,19 @@ def judge_rubric(
     judge: Callable | None = None,
     low: int = 1,
     high: int = 5,
+    scored: str = "outputs",
 ) -> DataFrame:
     """Fill the template per row and score it; out-of-range or unreadable scores give null with an error.
 
-    Without ``judge`` the ordered rubric patterns score the filled prompt;
-    with one, ``judge`` maps a pandas frame ``(row_id, prompt)`` to
+    Without ``judge`` the ordered rubric patterns score the field named
+    ``scored``, by default the answer; with one, ``judge`` maps a pandas frame ``(row_id, prompt)`` to
     ``(row_id, raw)`` text scores in ``mapInPandas``.
     """
-    prompts = rows.select(F.col("row_id"), fill_template(template, fields).alias("prompt"))
+    prompts = rows.select(F.col("row_id"), fill_template(template, fields).alias("prompt"), fields[scored].alias("scored"))
     if judge is None:
         score = F.lit(None).cast("string")
         for pattern, value in reversed(rubric or RELEVANCE_RUBRIC):
-            score = F.when(F.col("prompt").rlike("(?is)" + pattern), F.lit(str(value))).otherwise(score)
+            score = F.when(F.col("scored").rlike("(?is)" + pattern), F.lit(str(value))).otherwise(score)
         raw = prompts.select("row_id", "prompt", score.alias("raw"))
     else:
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -234,7 +240,7 @@ def judge_rubric(
                 out = judge(b[["row_id", "prompt"]])
                 yield b.merge(out, on="row_id")[["row_id", "prompt", "raw"]]
 
-        raw = prompts.mapInPandas(run, "row_id string, prompt string, raw string")
+        raw = prompts.drop("scored").mapInPandas(run, "row_id string, prompt string, raw string")
     value = F.expr("try_cast(raw AS double)")
     ok = value.isNotNull() & (value >= low) & (value <= high) & (value == F.floor(value))
     return raw.select(
@@ -248,33 +254,45 @@ class RateLimited(Exception):
     """Raised by a predictor when the model endpoint refuses a call for now (HTTP 429)."""
 
 
-def predict_with_retry(predictor: Callable[[str], str], question: str, attempts: int = 5, base_delay: float = 1.0) -> str:
-    """Call ``predictor`` and retry rate-limited calls with exponential back-off; the whole call is retried."""
-    import time
-
-    for attempt in range(attempts):
+def predict_with_retry(predictor: Callable[[str, str | None], str | None], question: str, passage: str | None,
+                       attempts: int = 5, base_delay: float = 1.0) -> str | None:
+    """Call ``predictor``; calls refused for now are repeated, each after twice the wait of the one before."""
+    for attempt in range(attempts - 1):
         try:
-            return predictor(question)
+            return predictor(question, passage)
         except RateLimited:
-            if attempt == attempts - 1:
-                raise
-            time.sleep(base_delay * (2 ** attempt))
-    raise RuntimeError("unreachable")
+            time.sleep(base_delay * 2**attempt)
+    return predictor(question, passage)
+
 
+def quote_passage(question: str, passage: str | None) -> str | None:
+    """The sentence of the passage that shares most words with the question; the first of equals."""
+    asked = set(WORD.findall(question.lower()))
+    sentences = SENTENCE_END.split(passage or "")
+    return max(sentences, key=lambda s: len(asked & set(WORD.findall(s.lower())))) or None
 
-def batch_predict(questions: DataFrame, predictor: Callable[[str], str], attempts: int = 5) -> DataFrame:
-    """One answer per question from the caller's predictor, run in ``mapInPandas`` on the executors.
 
-    Rate-limited calls are retried with back-off inside the task, so a retry
-    never re-runs the questions already answered in other tasks.
+def batch_predict(questions: DataFrame, predictor: Callable[[str, str | None], str | None] = quote_passage,
+                  attempts: int = 5, base_delay: float = 1.0) -> DataFrame:
+    """One answer per ``question`` and the ``passage`` found for it, predicted on the executors.
+
+    A call that is still refused after the last attempt gives a null answer and an
+    ``error``, so that it costs no other answer.
     """
 
+    def answer(question: str, passage: str | None) -> tuple[str | None, str | None]:
+        try:
+            return predict_with_retry(predictor, question, passage, attempts, base_delay), None
+        except RateLimited as refused:
+            return None, f"rate limited: {refused}"
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            answers = [predict_with_retry(predictor, q, attempts) for q in b["question"]]
-            yield pd.DataFrame({"line_no": b["line_no"], "question": b["question"], "answer": answers})
+            made = [answer(q, p) for q, p in zip(b["question"], b["passage"], strict=True)]
+            yield b[["line_no", "question"]].assign(answer=[a for a, _ in made], error=[e for _, e in made])
 
-    return questions.select("line_no", "question").mapInPandas(run, "line_no bigint, question string, answer string")
+    rows = questions.select("line_no", "question", "passage")
+    return rows.mapInPandas(run, "line_no bigint, question string, answer string, error string")
 
 
 def align_judge(pairs: DataFrame) -> DataFrame:
@@ -299,16 +317,17 @@ def align_judge(pairs: DataFrame) -> DataFrame:
 
 
 def evaluation_assessments(rows: DataFrame, run_id: str) -> DataFrame:
-    """Every code scorer and rule judge on every ``(row_id, answer)`` row, as long-format assessments."""
-    wc = text.count_words("answer")
-    checks = F.array(
-        F.struct(F.lit("word_count_check").alias("name"), F.lit("CODE").alias("source_type"), (wc < 350).cast("string").alias("value")),
-        *[
-            F.struct(F.lit(n).alias("name"), F.lit("LLM_JUDGE").alias("source_type"),
-                     F.when(rule_guideline(F.col("answer"), r), "yes").otherwise("no").alias("value"))
-            for n, r in GUIDELINES.items()
-        ],
+    """Every code scorer and rule judge on every ``(row_id, answer)`` row, as long-format assessments.
+
+    A row without an answer gets an error from each scorer, not a score.
+    """
+    answers = rows.withColumnRenamed("row_id", "request_id")
+    code = serving.code_scorer_assessments(answers).withColumn("value", F.col("value").cast("string"))
+    judged = judge_guidelines(answers).select(
+        "request_id", "name", F.lit("LLM_JUDGE").alias("source_type"),
+        F.when(F.col("value"), "yes").when(~F.col("value"), "no").alias("value"),
     )
-    return rows.select("row_id", F.inline(checks)).select(
-        F.lit(run_id).alias("run_id"), "row_id", "name", "source_type", "value", F.lit(None).cast("string").alias("error")
+    return code.unionByName(judged).select(
+        F.lit(run_id).alias("run_id"), F.col("request_id").alias("row_id"), "name", "source_type", "value",
+        F.when(F.col("value").isNull(), "no answer").alias("error"),
     )

@@ -145,8 +145,13 @@ def landed_files_scan(files: DataFrame) -> DataFrame:
     )
 
 
-def _plain_text_elements(content: bytes) -> str:
-    body = content.decode("utf-8", errors="replace") if content else ""
+def _plain_text_elements(content: bytes) -> str | None:
+    if content.startswith(bytes.fromhex(PDF_MAGIC_HEX)):
+        return None
+    try:
+        body = content.decode("utf-8")
+    except UnicodeDecodeError:
+        return None
     lines = [ln for ln in body.splitlines() if any(ch.isalpha() for ch in ln)]
     elements = [{"id": str(i), "type": "title" if i == 0 else "text", "content": ln} for i, ln in enumerate(lines)]
     return json.dumps({"document": {"elements": elements, "pages": []}, "metadata": {"parser": "plain-text"}})
@@ -157,8 +162,9 @@ def parse_documents(files: DataFrame, batch: int, parser: Callable[[bytes], str]
 
     ``parser`` maps file bytes to the JSON text; the default reads the bytes
     as UTF-8 text, one element per line with a letter, the first being the
-    title. A PDF layout parser can be passed in; it runs in ``mapInPandas``
-    on the executors, one batch of files at a time.
+    title. Files that it can't read, PDFs among them, get null content, which
+    the chunker quarantines. A PDF layout parser can be passed in; it runs in
+    ``mapInPandas`` on the executors, one batch of files at a time.
     """
     fn = parser or _plain_text_elements
 
@@ -173,7 +179,7 @@ def parse_documents(files: DataFrame, batch: int, parser: Callable[[bytes], str]
 def validate_parsed(docs: DataFrame) -> DataFrame:
     """Status of each distinct parsed row: malformed, empty, no_text or ok, with element counts."""
     distinct = docs.select("path", "parsed_content", "processed").distinct()
-    els = jsonpaths.parse_document("parsed_content")["document"]["elements"]
+    els = jsonpaths.document_elements("parsed_content")
     readable = jsonpaths.is_json_object("parsed_content")
     n_text = F.size(F.filter(els, lambda e: e["type"] == "text"))
     status = (

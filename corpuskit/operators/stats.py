@@ -26,7 +26,7 @@ def raw_text_lengths(docs: DataFrame) -> DataFrame:
     ``docs`` are distinct parsed document rows with a ``readable`` flag.
     """
     els = docs.where("readable").select(
-        "processed", F.explode(jsonpaths.parse_document("parsed_content")["document"]["elements"]).alias("el")
+        "processed", F.explode(jsonpaths.document_elements("parsed_content")).alias("el")
     )
     return els.where((F.col("el.type") == "text") & F.col("el.content").isNotNull()).select(
         "processed", F.length("el.content").cast("long").alias("len")

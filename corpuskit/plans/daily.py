@@ -49,7 +49,7 @@ def run_daily_ingest(
         if missing.getCondition() != "PATH_NOT_FOUND":
             raise
         start_index = ix.build_vector_index(ch.index_chunks(ch.build_chunks_current(all_docs, papers_after, b1)))
-    changes = ch.chunk_changes_rows(all_docs, papers_after, b1, b2)
+    changes = ch.chunk_changes_rows(all_docs, papers_after, b1, b2).checkpoint()
     ix.apply_changes(start_index, changes).write.mode("overwrite").parquet(f"{lake}/index-{b2}")
     write_batch_partitions(batch, papers_path)
     n_parsed = spark.read.parquet(parsed_path).where(F.col("processed") == end).count()

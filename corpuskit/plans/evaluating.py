@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from corpuskit.operators import evaluation as ev
 from corpuskit.operators import traces
+from corpuskit.session import new_run_dir
 from corpuskit.sources.tables import read_table
 
 
@@ -86,23 +87,26 @@ def judge_rubric(spark: SparkSession, root: str) -> DataFrame:
     return ev.judge_rubric(rows, RELEVANCE_TEMPLATE, fields)
 
 
-def batch_predict(spark: SparkSession, root: str) -> DataFrame:
-    """One answer per evaluation question: the text of the question's best hybrid-search hit."""
+def batch_predict(spark: SparkSession, root: str, predictor=ev.quote_passage) -> DataFrame:
+    """One answer per evaluation question, predicted from the passage that hybrid search finds for it."""
     from corpuskit.plans import searching
 
-    return searching.answer_questions(spark, root)
+    return ev.batch_predict(searching.question_passages(spark, root), predictor)
 
 
-def evaluate_agent_run(spark: SparkSession, root: str, run_id: str = "eval-run") -> DataFrame:
-    """Score every evaluation row and log run metrics.
+def evaluate_agent_run(spark: SparkSession, root: str, run_id: str = "eval-run", log: str | None = None) -> DataFrame:
+    """Score every evaluation row, log the run's metrics and return them.
 
     Rows are the evaluation questions with generated answers, plus the
-    answers already served (supplied outputs). Returns the run-level metrics.
+    answers already served (supplied outputs). The metrics are appended to the
+    table at ``log``, by default a new one.
     """
     generated = batch_predict(spark, root).select(F.concat(F.lit("q-"), F.col("line_no").cast("string")).alias("row_id"), "answer")
     supplied = _served_answers(spark, root).select(F.col("request_id").alias("row_id"), "answer")
-    assessed = ev.evaluation_assessments(generated.unionByName(supplied), run_id)
-    return ev.aggregate_metrics(assessed.withColumn("assessment_id", F.concat_ws(":", "row_id", "name")))
+    metrics = ev.aggregate_metrics(ev.evaluation_assessments(generated.unionByName(supplied), run_id))
+    log = log or new_run_dir(spark, "run-metrics")
+    metrics.write.mode("append").parquet(log)
+    return spark.read.schema(metrics.schema).parquet(log).where(F.col("run_id") == run_id)
 
 
 def judge_alignment_optimizer(spark: SparkSession, root: str) -> DataFrame:

@@ -86,7 +86,8 @@ def index_sync(spark: SparkSession, root: str, out: str | None = None) -> DataFr
         start = spark.createDataFrame([], INDEX_SCHEMA)
     else:
         start = create_index(spark, start_chunks, f"{out}/index-{b1}")
-    changes = ch.chunk_changes_rows(docs, papers, b1, b2)
+    checkpoint_root(spark)
+    changes = ch.chunk_changes_rows(docs, papers, b1, b2).checkpoint()
     ix.apply_changes(start, changes).write.parquet(f"{out}/index-{b2}")
     return spark.read.schema(INDEX_SCHEMA).parquet(f"{out}/index-{b2}")
 
@@ -219,13 +220,13 @@ def _question_requests(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def answer_questions(spark: SparkSession, root: str) -> DataFrame:
-    """Answer each evaluation question with the text of its best hybrid-search hit."""
+def question_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Each evaluation question with the text of its best hybrid-search hit, null without one."""
     index = _materialised_index(spark, root)
     questions = read_eval_questions(read_table(spark, root, "eval_questions"))
     top = search(spark, index, _question_requests(spark, root)).where(F.col("rank") == 1)
-    return questions.join(top.select(F.col("query_id").alias("line_no"), F.col("text").alias("answer")), "line_no", "left").select(
-        "line_no", "question", "answer"
+    return questions.join(top.select(F.col("query_id").alias("line_no"), F.col("text").alias("passage")), "line_no", "left").select(
+        "line_no", "question", "passage"
     )
 
 

@@ -71,22 +71,7 @@ def run_chunk_stream(
 
 
 def _chunks_with_doc_key(docs: DataFrame, papers: DataFrame) -> DataFrame:
-    parsed = docs.where("readable").select(
-        "doc_key", "paper_id", "processed",
-        F.from_json("parsed_content", ch.jsonpaths.PARSED_DOC_SCHEMA)["document"]["elements"].alias("els"),
-    )
-    els = parsed.select("doc_key", "paper_id", "processed", F.posexplode("els").alias("position", "el")).where(
-        F.col("el.type") == "text"
-    ).select(
-        "doc_key", "paper_id", "processed", F.col("position").cast("int").alias("position"),
-        F.coalesce(F.col("el.id"), F.lit("")).alias("chunk_id"),
-        F.coalesce(F.col("el.content"), F.lit("")).alias("raw"),
-    )
-    rows = els.select(
-        "doc_key", "paper_id", "chunk_id", "position",
-        F.concat_ws("_", "paper_id", "chunk_id").alias("id"),
-        ch.text.clean_chunk_text("raw").alias("text"), "processed",
-    )
+    rows = ch.chunk_rows(ch.text_elements(docs, "doc_key"), "doc_key")
     return rows.join(ch.paper_metadata(papers), "paper_id", "left").select("doc_key", *ch.CHUNK_COLUMNS)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from pathlib import Path
 
 import pytest
@@ -9,9 +10,11 @@ from pyspark.sql import functions as F
 
 from corpuskit.functions import text
 from corpuskit.operators import chunks as ch
+from corpuskit.operators import index as ix
+from corpuskit.operators.ingest import PAPERS_SCHEMA
 from corpuskit.plans import chunking
 
-from .conftest import assert_same, data_dir, duck
+from .conftest import assert_same, data_dir, duck, rows_of
 
 SQL_DIR = Path(chunking.__file__).parent
 
@@ -67,6 +70,52 @@ def test_edge_documents(spark):
     assert sorted(r.path for r in ch.unreadable_documents(docs).collect()) == ["/d/1/r.pdf"]
 
 
+def _parsed(spark, rows):
+    return ch.distinct_documents(spark.createDataFrame(rows, "path string, parsed_content string, processed bigint"))
+
+
+def _document(**contents):
+    return json.dumps({"document": {"elements": [{"id": i, "type": "text", "content": c} for i, c in contents.items()]}})
+
+
+def test_items_that_are_no_objects_cost_no_text(spark):
+    text_item = '{"id": "3", "type": "text", "content": "kept"}'
+    docs = _parsed(spark, [("/d/p.pdf", '{"document": {"elements": ["x", null, 5, ' + text_item + "]}}", 1)])
+    assert [(r.position, r.chunk_id, r.raw) for r in ch.text_elements(docs).collect()] == [(3, "3", "kept")]
+
+
+@pytest.mark.parametrize(
+    "content, readable",
+    [('{"a": 1}', True), (' {"a": {"end": 0}}\n', True), ('{"a": 1} junk', False), ('{"a": 1}, {"b": 2}', False),
+     ('{"a": 1}}', False), ("[1]", False), ("5", False), ("", False), (None, False)],
+)
+def test_only_whole_objects_are_readable(spark, content, readable):
+    assert _parsed(spark, [("/d/p.pdf", content, 1)]).first().readable is readable
+
+
+@pytest.mark.parametrize(
+    "first, second",
+    [
+        ([("x", {"1_2": "long id"}), ("x_1", {"2": "short id"})], [("x_1", {"2": "changed"})]),
+        ([("x", {"1_2": "long id"}), ("x_1", {"2": "short id"})], [("x", {"9": "other"})]),
+        ([("x", {"1_2": "long id"}), ("x_1", {"2": "short id"})], [("x_1", {"9": "other"})]),
+        ([("x_1", {"2": "short id"})], [("x", {"1_2": "long id"})]),
+        ([], [("x", {"1_2": "long id"}), ("x_1", {"2": "short id"})]),
+    ],
+)
+def test_changes_of_ids_that_papers_share(spark, first, second):
+    """Paper x with chunk 1_2 and paper x_1 with chunk 2 share an id; applied changes give the rebuilt index."""
+    rows = [(f"/d/{p}.pdf", _document(**c), b) for b, batch in ((1, first), (2, second)) for p, c in batch]
+    docs = _parsed(spark, rows)
+    papers = spark.createDataFrame([], PAPERS_SCHEMA)
+    old, new = ch.last_two_batches(docs)
+    before = ix.build_vector_index(ch.index_chunks(ch.build_chunks_current(docs, papers, old)))
+    changes = ch.chunk_changes_rows(docs, papers, old, new)
+    synced = ix.apply_changes(before if old else before.limit(0), changes)
+    rebuilt = ix.build_vector_index(ch.index_chunks(ch.build_chunks_current(docs, papers)))
+    assert rows_of(synced) == rows_of(rebuilt)
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_newest_batch_matches_sql(spark, scale):
     df = chunking.build_chunks_batch(spark, data_dir(scale))

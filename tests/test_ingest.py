@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta, timezone
 
+from corpuskit.operators import chunks as ch
 from corpuskit.operators import ingest
 from corpuskit.plans.ingesting import run_paper_ingest
 from corpuskit.session import new_run_dir
@@ -36,3 +37,13 @@ def test_a_rerun_stores_the_same_papers(spark):
         run_paper_ingest(spark, feed, files, papers, papers.replace("papers.parquet", "report.parquet"), NOW)
         runs.append(sorted((r.paper_id, r.published) for r in spark.read.parquet(papers).collect()))
     assert [i for i, _ in runs[0]] == ["a", "b", "c", "old"] and runs[0] == runs[1]
+
+
+def test_files_that_the_text_parser_cannot_read(spark):
+    files = spark.createDataFrame(
+        [("a", bytearray(b"%PDF-1.7 binary")), ("b", bytearray(b"Title\nFirst line")), ("c", bytearray(b"\xff\xfe\xfa")), ("d", None)],
+        "path string, content binary",
+    )
+    docs = ch.distinct_documents(ingest.parse_documents(files, 1))
+    assert sorted(r.path for r in ch.unreadable_documents(docs).collect()) == ["a", "c"]
+    assert [r.raw for r in ch.text_elements(docs).collect()] == ["First line"]

@@ -12,7 +12,7 @@ from corpuskit.operators import index as ix
 from corpuskit.operators import models
 from corpuskit.plans import searching
 
-from .conftest import data_dir
+from .conftest import data_dir, rows_of
 
 SCALE = "sf0.01"
 
@@ -115,9 +115,7 @@ def test_kmeans_cells_are_a_fixed_point(spark, corpus):
 
 def test_index_sync_equals_rebuild(spark, corpus):
     root = corpus[0]
-    synced = {r.id: (r.text, r.title, r.processed if hasattr(r, "processed") else None) for r in searching.index_sync(spark, root).collect()}
-    rebuilt = {r.id: (r.text, r.title, None) for r in searching.vector_index_build(spark, root).collect()}
-    assert {k: v[:2] for k, v in synced.items()} == {k: v[:2] for k, v in rebuilt.items()}
+    assert rows_of(searching.index_sync(spark, root)) == rows_of(searching.vector_index_build(spark, root))
 
 
 def test_filter_index_matches_brute_force(spark, corpus):
