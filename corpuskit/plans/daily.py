@@ -24,8 +24,13 @@ SUMMARY_SCHEMA = "batch bigint, window_start bigint, n_papers bigint, n_parsed b
 
 def run_daily_ingest(
     spark: SparkSession, feed: DataFrame, files: DataFrame, lake: str, now: datetime, lake_root: str = "/lake/raw/papers",
+    parser=None,
 ) -> DataFrame:
-    """One scheduled run against the tables below ``lake``; returns a one-row summary."""
+    """One scheduled run against the tables below ``lake``; returns a one-row summary.
+
+    ``parser`` reads the documents (see :func:`corpuskit.operators.ingest.parse_documents`).
+    Those that it cannot read go to the table ``parsed_docs_quarantine``.
+    """
     papers_path, parsed_path, chunks_path = (f"{lake}/{n}.parquet" for n in ("papers", "parsed_docs", "chunks"))
     stored = spark.read.schema(ingest.PAPERS_SCHEMA).parquet(papers_path)
     start, end = ingest.window_bounds(ingest.earlier_batches(stored, now), now)
@@ -34,10 +39,11 @@ def run_daily_ingest(
     if n_papers == 0:
         return spark.createDataFrame([(end, start, 0, 0, 0, None, True)], SUMMARY_SCHEMA)
     docs_files = ingest.landed_documents(files).where(F.col("length") > 0).join(batch.select("paper_id"), "paper_id", "left_semi")
-    parsed = ingest.parse_documents(files.join(docs_files.select("path"), "path", "left_semi"), end)
+    parsed = ingest.parse_documents(files.join(docs_files.select("path"), "path", "left_semi"), end, parser)
     write_batch_partitions(parsed, parsed_path)
     all_parsed = spark.read.parquet(parsed_path)
     docs = ch.distinct_documents(all_parsed.where(F.col("processed") == end))
+    write_batch_partitions(ch.unreadable_documents(docs), f"{lake}/parsed_docs_quarantine.parquet")
     papers_after = stored.where(F.col("processed") != end).unionByName(batch)
     write_batch_partitions(ch.build_chunks(docs, papers_after), chunks_path)
     all_docs = ch.distinct_documents(all_parsed)
@@ -53,6 +59,6 @@ def run_daily_ingest(
     ix.apply_changes(start_index, changes).write.mode("overwrite").parquet(f"{lake}/index-{b2}")
     write_batch_partitions(batch, papers_path)
     n_parsed = spark.read.parquet(parsed_path).where(F.col("processed") == end).count()
-    n_chunks = spark.read.parquet(chunks_path).where(F.col("processed") == end).count()
+    n_chunks = spark.read.schema(ch.CHUNK_SCHEMA).parquet(chunks_path).where(F.col("processed") == end).count()
     n_index = spark.read.parquet(f"{lake}/index-{b2}").count()
     return spark.createDataFrame([(end, start, n_papers, n_parsed, n_chunks, n_index, False)], SUMMARY_SCHEMA)
