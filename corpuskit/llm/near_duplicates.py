@@ -9,7 +9,10 @@ difference. Each band takes the mix of segments that costs least.
 Sets that share an index entry are first paired in a random order that changes
 from entry to entry, so large groups give few pairs for each member. A parity
 sketch rules out pairs that differ too much, and the rest are compared exactly.
-Entries that still hold several components are then compared across them.
+Entries that still hold several components are then compared across them. Where
+many unlike sets share an entry, as those with a common passage do, two similar
+ones are found by their rarest shingles instead: sets of which at least a given
+share is common have one of the first few in common, in any fixed order.
 
 Texts are read with A-Z in lower case. Equal sets are one node. Null texts and
 texts without words link with nothing.
@@ -35,8 +38,10 @@ _BAND_GROWTH = 1.5
 _SMALLEST = 5
 #: Index entries that a chance match between unlike sets is worth.
 _CHANCE_COST = 5
-#: Partners in other components that a member of an index entry is compared with at most, on average.
+#: Members of an index entry with more partners in other components, on average, are compared by rare shingles.
 _PARTNERS = 32
+#: Sets that tell which shingles are common. They set the order of shingles only, so they decide the cost, not the result.
+_ORDER_SETS = 16_000
 _HALF = np.uint64(32)
 
 
@@ -177,6 +182,49 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield rows(held[:, held[3] > 0])
 
 
+def _rare_first(common: np.ndarray, times: np.ndarray):
+    """The rarest shingles of each set, as many as two similar sets need to have one in common, with their places."""
+
+    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in blocks(batch.column("text")):
+                row, values, sizes = _shingles(block)
+                rank = np.zeros(len(values), np.int64)
+                if len(common):
+                    at = np.minimum(np.searchsorted(common, values.view(np.int64)), len(common) - 1)
+                    rank = np.where(common[at] == values.view(np.int64), times[at], 0)
+                values = values[np.lexsort((values, rank, row))]
+                place = np.arange(len(row)) - (np.cumsum(sizes) - sizes)[row]
+                first = 100 * (sizes[row] - place) >= SIMILAR_PERCENT * sizes[row]
+                node = np.asarray(batch.column("node"))[block.first + row[first]]
+                yield pa.record_batch([pa.array(values[first].view(np.int64)), pa.array(node), pa.array(place[first])],
+                                      names=["entry", "node", "place"])
+
+    return of
+
+
+def _each_shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for block in blocks(batch.column("text")):
+            yield pa.record_batch([pa.array(_shingles(block)[1].view(np.int64))], names=["entry"])
+
+
+def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of sorted entries that occur more than once."""
+    held, joined = None, False
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        table = batch if held is None else pa.concat_batches([held, batch])
+        entry = np.asarray(table.column("entry"))
+        same = entry[1:] == entry[:-1]
+        keep = np.append(joined, same) | np.append(same, False)
+        yield table.slice(0, len(entry) - 1).filter(pa.array(keep[:-1]))
+        held, joined = table.slice(len(entry) - 1), bool(keep[-1])
+    if joined:
+        yield held
+
+
 def _differences(a: Column, b: Column) -> Column:
     """Least number of shingles in only one of two sets, by their sketches."""
 
@@ -230,22 +278,53 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
-def _across(shared: DataFrame, nodes: DataFrame, found: DataFrame) -> DataFrame:
-    """Pairs of nodes of similar size that share an entry but are not in one component yet.
+def _across(shared: DataFrame, nodes: DataFrame, found: DataFrame, source: DataFrame) -> DataFrame:
+    """Pairs of nodes that share an entry and can be similar but are not in one component yet.
 
     Most entries hold few nodes, or one large component and few others. All their
-    pairs across components come out, at most ``_PARTNERS`` a member on average.
+    pairs across components come out. The nodes of the other entries are paired by
+    their rarest shingles.
     """
-    groups = nodes.join(found, "node", "left").select("node", "n_shingles", F.coalesce("component", "node").alias("group"))
-    members = written(shared.select("entry", "node").join(groups, "node"), "members")
+    groups = nodes.join(found, "node", "left").select("node", "row", "n_shingles", F.coalesce("component", "node").alias("group"))
+    groups = written(groups, "groups")
+    members = written(shared.select("entry", "node").join(groups.drop("row"), "node"), "members")
     counted = members.groupBy("entry", "group").agg(F.count(F.lit(1)).alias("n"))
     counted = counted.groupBy("entry").agg(F.sum("n").alias("m"), F.sum(F.col("n") * F.col("n")).alias("inside"))
-    mixed = counted.where("inside < m * m").where(F.col("m") * F.col("m") - F.col("inside") <= 2 * _PARTNERS * F.col("m"))
-    left = written(members.join(mixed.select("entry"), "entry"), "mixed")
-    right = left.select("entry", F.col("node").alias("b"), F.col("n_shingles").alias("n_b"), F.col("group").alias("other"))
-    near = F.least("n_shingles", "n_b") * 100 >= F.greatest("n_shingles", "n_b") * SIMILAR_PERCENT
-    pairs = left.join(right, "entry").where(near & (F.col("group") < F.col("other")))
-    return pairs.select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct()
+    few = F.col("m") * F.col("m") - F.col("inside") <= 2 * _PARTNERS * F.col("m")
+    mixed = written(counted.where("inside < m * m").select("entry", few.alias("few")), "mixed-entries")
+    left = written(members.join(mixed, "entry"), "mixed")
+    sizes = F.col("n_shingles"), F.col("n_shingles_b")
+    pairs = _pairs(left.where("few").drop("few"), F.least(*sizes) * 100 >= F.greatest(*sizes) * SIMILAR_PERCENT)
+    crowded = written(groups.join(left.where("NOT few").select("node").distinct(), "node", "left_semi"), "crowded")
+    if not crowded.isEmpty():
+        pairs = pairs.union(_by_rare_shingles(crowded, source))
+    return pairs.distinct()
+
+
+def _pairs(members: DataFrame, near: Column) -> DataFrame:
+    """Pairs of nodes in one entry and different groups that are ``near``; the other node's columns end in ``_b``."""
+    other = members.select("entry", *[F.col(c).alias(f"{c}_b") for c in members.columns if c != "entry"])
+    pairs = members.join(other, "entry").where(near & (F.col("group") < F.col("group_b")))
+    return pairs.select(F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b"))
+
+
+def _by_rare_shingles(crowded: DataFrame, source: DataFrame) -> DataFrame:
+    """All pairs of these nodes in different groups that can be similar, by the place of the first shingle in common."""
+    rows, texts = crowded.select("row", "node"), source.select("row", "text")
+    parts = crowded.count() // _ORDER_SETS + 1
+    some = written(rows.where(F.pmod(F.xxhash64("node"), F.lit(parts)) == 0), "order-rows")
+    counts = join_sized(texts, some, "row", "inner").select("text").mapInArrow(_each_shingle, "entry long").groupBy("entry").count()
+    common = counts.where("count > 2").toArrow().sort_by("entry")
+    rare = _rare_first(np.asarray(common["entry"]), np.asarray(common["count"]))
+    firsts = join_sized(texts, written(rows, "crowded-rows"), "row", "inner").select("text", "node")
+    spread = firsts.mapInArrow(rare, "entry long, node long, place long").repartition("entry").sortWithinPartitions("entry")
+    held = written(spread.mapInArrow(_repeated, "entry long, node long, place long"), "rare-shingles")
+    members = written(held.join(crowded.drop("row"), "node"), "rare-members")
+    mixed = members.groupBy("entry").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    left = written(members.join(mixed.select("entry"), "entry"), "rare-mixed")
+    # Two sets have nothing in common before their first common shingle, so at most the shorter rest is common.
+    rest = F.least(F.col("n_shingles") - F.col("place"), F.col("n_shingles_b") - F.col("place_b"))
+    return _pairs(left, rest * (100 + SIMILAR_PERCENT) >= (F.col("n_shingles") + F.col("n_shingles_b")) * SIMILAR_PERCENT)
 
 
 def link_documents(documents: DataFrame) -> DataFrame:
@@ -296,7 +375,7 @@ def link_documents(documents: DataFrame) -> DataFrame:
     links = links.union(verified(rest, texts))
     found = components(links)
 
-    last = likely(_across(shared, nodes, found).join(first_pairs, ["a", "b"], "left_anti"))
+    last = likely(_across(shared, nodes, found, source).join(first_pairs, ["a", "b"], "left_anti"))
     more = verified(last.select("a", "b"), texts_of(last))
     if not more.isEmpty():
         found = components(links.union(more))
