@@ -1,16 +1,18 @@
 """URL filtering by stated rules and by what labelled pages show about the rest of a site.
 
 Paths of one host form a tree. Segments that vary from page to page become
-wildcards, so that pages made by one template share a branch. Branches whose
-labelled pages look like those of their host are merged into it; a branch that
-stands out keeps its own share of bad pages. Shares are smoothed by the level
-above, and a branch where bad pages prevail is blocked.
+wildcards, so that pages made by one template share a branch. A branch whose
+labelled pages look like those of the branch above takes its share of bad pages;
+one that stands out has its own, smoothed by the level above. The tree is followed
+as deep as labels differ within a branch. Pages where bad ones prevail are blocked.
 
 A null url or one without ``://`` has an empty host and path and is allowed.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,13 +26,9 @@ RULES = (
     ("allow", "org", "/fr/"),
 )
 
-#: Path segments that tell branches apart; deeper ones are not told apart.
-DEPTH = 3
-#: A segment position with more different values than this is a wildcard.
-MAX_BRANCHES = 30
-#: Labelled pages that the level above counts for.
+#: Labelled pages that the level above counts for. A segment with as many pages is never a wildcard for its rarity.
 PRIOR_PAGES = 20
-#: Standard errors between a branch and its host from which the branch keeps its own share.
+#: Standard errors between a branch and the level above from which the branch keeps its own share.
 MERGE_ERRORS = 2.0
 #: Smoothed share of bad pages from which a branch is blocked.
 BAD_SHARE = 0.5
@@ -60,44 +58,57 @@ def matching_rule(host: Column, path: Column, rules=RULES) -> Column:
     return found
 
 
-def path_templates(urls: DataFrame, depth: int = DEPTH, branches: int = MAX_BRANCHES) -> DataFrame:
-    """Templates of distinct (``host``, ``path``) rows: constant segments as they are, variable ones as ``*``.
+def _smoothed(above: Column) -> Column:
+    return (F.col("bad") + PRIOR_PAGES * above) / (F.col("labelled") + PRIOR_PAGES)
+
+
+def _next_branches(level: DataFrame) -> DataFrame:
+    """Where each ``segment`` below a ``branch`` leads (``name``), with the labelled pages and the share there.
+
+    A segment is a wildcard if it holds a digit, or if it has few pages and its
+    labels would not turn the verdict.
+    """
+    counts = [F.sum(c).alias(c) for c in ("pages", "labelled", "bad")]
+    above = [F.first(c).alias(c) for c in ("share", "all_labelled")]
+    segments = level.groupBy("host", "branch", "segment").agg(*counts, *above)
+    turns = (_smoothed(F.col("share")) >= BAD_SHARE) != (F.col("share") >= BAD_SHARE)
+    own = (F.col("segment") == "") | (F.greatest("pages", "labelled") >= PRIOR_PAGES) | turns
+    segments = written(segments.withColumn("name", F.when(own, F.col("segment")).otherwise("*")), "path-segments")
+    share, found = F.col("share"), F.try_divide("bad", "labelled")
+    similar = F.abs(found - share) <= MERGE_ERRORS * F.sqrt(F.try_divide(share * (1 - share), F.col("labelled")))
+    stays = (F.col("labelled") == 0) | (F.col("labelled") == F.col("all_labelled")) | similar
+    branches = segments.groupBy("host", "branch", "name").agg(*counts, *above).select(
+        "host", "branch", "name", F.when(stays, share).otherwise(_smoothed(share)).alias("share"),
+        F.col("labelled").alias("all_labelled"), F.col("bad").alias("all_bad"),
+    )
+    return segments.select("host", "branch", "segment", "name").join(branches, ["host", "branch", "name"])
+
+
+def blocked_paths(places: DataFrame) -> DataFrame:
+    """The ``host`` and ``path`` of places where bad pages prevail.
 
-    Level by level, a segment becomes a wildcard if it holds a digit or if its
-    branch has more than ``branches`` different values there.
+    ``places`` has each host and path once, with its number of ``pages``, of ``labelled`` ones and of ``bad`` ones.
     """
+    hosts = written(places.groupBy("host").agg(F.sum("labelled").alias("labelled"), F.sum("bad").alias("bad")).where("labelled > 0"),
+                    "labelled-hosts")
+    general = hosts.agg(F.try_divide(F.sum("bad"), F.sum("labelled"))).first()[0] or 0.0
+    hosts = hosts.select("host", _smoothed(F.lit(general)).alias("share"), F.col("labelled").alias("all_labelled"), F.col("bad").alias("all_bad"))
+    level = join_sized(places, written(hosts, "host-shares"), ["host"], "inner").withColumn("branch", F.lit(""))
     segments = F.split(F.regexp_replace("path", "^/|/$", ""), "/")
-    level = urls.select("host", "path", F.lit("").alias("template"))
-    for i in range(depth):
-        segment = F.get(segments, F.lit(i))
+    depth, blocked = 0, []
+    while True:
+        level = written(level, "path-level")
+        goes_on = (F.col("all_bad") > 0) & (F.col("all_bad") < F.col("all_labelled")) & (F.size(segments) >= depth)
+        blocked.append(level.where(~goes_on & (F.col("share") >= BAD_SHARE)).select("host", "path"))
+        level = level.where(goes_on)
+        if level.isEmpty():
+            return reduce(DataFrame.union, blocked)
+        segment = F.coalesce(F.get(segments, F.lit(depth)), F.lit(""))
         level = level.withColumn("segment", F.when(segment.rlike("[0-9]"), F.lit("*")).otherwise(segment))
-        wide = (
-            level.where("segment IS NOT NULL").groupBy("host", "template", "segment").agg(F.lit(1).alias("one"))
-            .groupBy("host", "template").count().where(F.col("count") > branches)
-            .select("host", "template", F.lit(True).alias("wide"))
-        )
-        level = join_sized(level, written(wide, "wide-branches"), ["host", "template"], "left")
-        name = F.when(F.col("wide"), F.lit("*")).otherwise(F.col("segment"))
-        step = F.when(F.col("segment").isNull(), F.lit("")).otherwise(F.concat(F.lit("/"), name))
-        level = level.select("host", "path", F.concat("template", step).alias("template"))
-    return level
-
-
-def branch_shares(labelled: DataFrame) -> DataFrame:
-    """Smoothed share of bad pages for each (``host``, ``template``) of labelled rows (with ``bad`` 0 or 1)."""
-    leaves = written(labelled.groupBy("host", "template").agg(F.count("bad").alias("n"), F.sum("bad").alias("b")),
-                     "labelled-branches")
-    whole = leaves.agg(F.sum("n").alias("n0"), F.sum("b").alias("b0"))
-    hosts = leaves.groupBy("host").agg(F.sum("n").alias("nh"), F.sum("b").alias("bh"))
-    general = F.coalesce(F.try_divide("b0", "n0"), F.lit(0.0))
-    hosts = hosts.join(F.broadcast(whole)).select(
-        "host", ((F.col("bh") + PRIOR_PAGES * general) / (F.col("nh") + PRIOR_PAGES)).alias("host_share")
-    )
-    share, host_share = F.try_divide("b", "n"), F.col("host_share")
-    error = F.sqrt(host_share * (1 - host_share) / F.col("n"))
-    own = (F.col("b") + PRIOR_PAGES * host_share) / (F.col("n") + PRIOR_PAGES)
-    similar = F.abs(share - host_share) <= MERGE_ERRORS * error
-    return leaves.join(hosts, "host").select("host", "template", F.when(similar, host_share).otherwise(own).alias("share"))
+        below = written(_next_branches(level), "path-branches")
+        level = join_sized(level.drop("share", "all_labelled", "all_bad"), below, ["host", "branch", "segment"], "inner")
+        level = level.withColumn("branch", F.concat_ws("/", "branch", "name")).drop("segment", "name")
+        depth += 1
 
 
 def judge_urls(pages: DataFrame, labelled: DataFrame, rules=RULES) -> DataFrame:
@@ -108,11 +119,11 @@ def judge_urls(pages: DataFrame, labelled: DataFrame, rules=RULES) -> DataFrame:
     host, path = url_host(F.col("url")), url_path(F.col("url"))
     known = labelled.select(host.alias("host"), path.alias("path"), "bad")
     parts = pages.withColumn("host", host).withColumn("path", path)
-    places = parts.select("host", "path").union(known.select("host", "path")).distinct()
-    templates = written(path_templates(places), "path-templates")
-    shares = branch_shares(known.join(templates, ["host", "path"]))
-    blocked = templates.join(shares.where(F.col("share") >= BAD_SHARE), ["host", "template"], "left_semi")
-    blocked = written(blocked.select("host", "path", F.lit(True).alias("_blocked")), "blocked-paths")
+    seen = parts.select("host", "path", F.lit(1).alias("page"), F.lit(None).cast("int").alias("bad"))
+    places = seen.union(known.select("host", "path", F.lit(0), F.col("bad").cast("int"))).groupBy("host", "path").agg(
+        F.sum("page").alias("pages"), F.count("bad").alias("labelled"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad")
+    )
+    blocked = written(blocked_paths(written(places, "places")).withColumn("_blocked", F.lit(True)), "blocked-paths")
     judged = join_sized(parts, blocked, ["host", "path"], "left").withColumn("_rule", matching_rule(F.col("host"), F.col("path"), rules))
     learned = F.when(F.col("_blocked"), F.lit("block")).otherwise(F.lit("allow"))
     return (

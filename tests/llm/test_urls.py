@@ -16,3 +16,13 @@ def test_rules_then_learned_templates(spark):
         (None, "allow"), (None, "allow"), (None, "allow"), (None, "allow"),
     ]
     assert (got[urls[1]].host, got[urls[1]].path, got[None].host) == ("b.example.net", "/en/1", "")
+
+
+def test_bad_sections_stand_out_on_wide_hosts_and_in_deep_paths(spark):
+    tops = ("http://wide.example.org", "http://deep.example.org/a/b/c/d")
+    known = [(f"{top}/{section}/{i}", bad) for top in tops for section, bad, n in (("ads", 1, 80), ("en", 0, 300)) for i in range(n)]
+    others = [f"{top}/{a}{b}/page" for top in tops for a in "abcdefg" for b in "hijklmn"]
+    asked = [f"{top}/{section}/999" for top in tops for section in ("ads", "en")]
+    pages = spark.createDataFrame([(u,) for u in others + asked], "url string")
+    judged = url_filter.judge_urls(pages, spark.createDataFrame(known, "url string, bad int"))
+    assert {r.url for r in judged.where("verdict = 'block'").collect()} == {u for u in asked if "/ads/" in u}
