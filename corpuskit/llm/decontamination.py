@@ -5,8 +5,9 @@ of any copy within the budget is untouched, so exact hits of pieces give all
 candidates, and the bit-parallel edit distance of Myers decides each.
 
 Texts are compared in lower case and with white space as single spaces.
-Null texts and items match nothing. Items shorter than ``ANCHOR`` bytes prove
-nothing about a document and are left out.
+Null texts match nothing. Items without an id are searched for too and reported
+with a null one. Items shorter than ``ANCHOR`` bytes prove nothing about a
+document and are left out.
 """
 
 from __future__ import annotations
@@ -70,7 +71,7 @@ def nearest_copy(item: bytes, text: bytes, budget: int) -> int | None:
 class Pieces:
     """The pieces of some items by the hash of their first bytes."""
 
-    def __init__(self, items: list[tuple[int, str]], share: float = EDIT_SHARE):
+    def __init__(self, items: list[tuple[int | None, str]], share: float = EDIT_SHARE):
         self.ids, self.texts, self.budgets = [], [], []
         owner, place, anchors = [], [], []
         for item_id, text in items:
@@ -146,6 +147,7 @@ def mark_leaks(documents: DataFrame, benchmark: DataFrame, share: float = EDIT_S
     found = []
     for part in range(parts):
         chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
-        pieces = Pieces(sorted((r.item_id, r.text) for r in chosen.where("item_id IS NOT NULL").collect()), share)
+        named = sorted(((r.item_id, r.text) for r in chosen.collect()), key=lambda item: (item[0] is None, item[0] or 0, item[1]))
+        pieces = Pieces(named, share)
         found.append(items_in(F.col("text"), pieces))
     return documents.withColumn("leaks", reduce(lambda a, b: F.concat(a, b), found))
