@@ -118,11 +118,11 @@ def blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[Block]:
         row = end
 
 
-def words(block: Block) -> Spans:
-    """Maximal runs of bytes other than white space, within each row."""
+def words(block: Block, between: np.ndarray = WHITE) -> Spans:
+    """Maximal runs of bytes other than white space (or the bytes marked in ``between``), within each row."""
     n = len(block.data)
     solid = np.zeros(n + 2, bool)
-    np.logical_not(WHITE[block.data], out=solid[1:-1])
+    np.logical_not(between[block.data], out=solid[1:-1])
     opens, closes = solid[1:-1] & ~solid[:-2], solid[1:-1] & ~solid[2:]
     inner = block.offsets[(block.offsets > 0) & (block.offsets < n)]
     opens[inner] = solid[1:-1][inner]

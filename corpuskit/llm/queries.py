@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpuskit.llm import (
+    collocations,
     decontamination,
     language_id,
+    lexical_search,
     line_dedup,
     near_duplicates,
     packing,
@@ -16,6 +18,7 @@ from corpuskit.llm import (
     quality,
     secret_scan,
     url_filter,
+    vector_search,
 )
 from corpuskit.session import new_run_dir
 from corpuskit.sources.tables import read_table
@@ -113,3 +116,19 @@ def drop_repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The near-duplicate group of every document, named by its smallest document id."""
     return near_duplicates.link_documents(read_table(spark, sf_dir, "documents")).select("doc_id", "n_shingles", "component_id")
+
+
+def mine_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Phrases of two or three words that belong together, for each language."""
+    return collocations.mine_collocations(read_table(spark, sf_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The vectors with the largest products for every fiftieth vector, searched among all."""
+    vectors = read_table(spark, sf_dir, "embeddings")
+    return vector_search.top_products(vectors, vectors.where(F.col("vec_id") % 50 == 0))
+
+
+def rank_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The documents that match each benchmark item best by keywords."""
+    return lexical_search.rank_documents(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
