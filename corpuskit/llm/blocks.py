@@ -16,7 +16,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BLOCK_BYTES = 2 << 20
-_SEGMENT = 1 << 20
+_SEGMENT = 1 << 17
+#: Powers of a hash base that a task keeps.
+_KEPT_POWERS = 1 << 19
 _WORD = 1 << 64
 
 #: Separators of words: space, tab, newline, vertical tab, form feed, carriage return.
@@ -58,7 +60,7 @@ def _powers(n: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
             steps[0] = 1
             out.append(np.cumprod(steps, dtype=np.uint64))
         have = (out[0], out[1])
-        if size <= 4 * _SEGMENT:
+        if size <= _KEPT_POWERS:
             _POWERS[seed] = have
     return have
 
@@ -116,6 +118,7 @@ def blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[Block]:
         end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + size, "right")) - 1)
         yield Block(row, data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row])
         row = end
+    pa.default_memory_pool().release_unused()
 
 
 def words(block: Block, between: np.ndarray = WHITE) -> Spans:

@@ -31,8 +31,8 @@ ABSORBED_PERCENT = 50
 TOP = 2000
 #: Text for each range of paths.
 RANGE_BYTES = 16 << 20
-_SEGMENT = 1 << 20
-_UNITE = 4 << 20
+_SEGMENT = 1 << 19
+_UNITE = 2 << 20
 
 _BREAKS = np.zeros(256, bool)
 _BREAKS[[*b".,;:!?", 10, 11, 12, 13]] = True
@@ -46,7 +46,12 @@ def _summed(paths: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarr
         return paths, counts
     base = int(paths.max()) + 1
     if base ** paths.shape[1] < 2**63:
-        order = np.argsort(paths @ base ** np.arange(paths.shape[1] - 1, -1, -1, dtype=np.int64))
+        key = paths[:, 0].astype(np.int64)
+        for d in range(1, paths.shape[1]):
+            key *= base
+            key += paths[:, d]
+        order = np.argsort(key)
+        del key
     else:
         order = np.lexsort(paths.T[::-1])
     paths = paths[order]
@@ -90,7 +95,7 @@ def build_automaton(paths: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray,
 
 def read_automaton(states: np.ndarray, arcs: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """All paths of an automaton with their counts."""
-    at, prefix = np.array([len(states) - 2]), np.zeros((1, depth), np.int64)
+    at, prefix = np.array([len(states) - 2]), np.zeros((1, depth), np.int32)
     paths, counts = [], []
     for d in range(depth):
         size = states[at + 1] - states[at]
@@ -114,17 +119,19 @@ def _sequences(block: Block) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray,
         stop = min(at + _SEGMENT + LONGEST - 1, len(keys))
         places = (ends[at : stop + 1] - ends[at]).astype(np.int32)
         coded = pa.StringArray.from_buffers(stop - at, pa.py_buffer(places), pa.py_buffer(text[ends[at] : ends[stop]])).dictionary_encode()
-        number = np.asarray(coded.indices).astype(np.int64) + 1
+        number = np.asarray(coded.indices) + np.int32(1)
         key = np.zeros(len(coded.dictionary) + 1, np.uint64)
         key[number] = keys[at:stop]
         every = []
         for size in range(1, LONGEST + 1):
             first = np.arange(max(min(_SEGMENT, len(number) - size + 1), 0))
             first = first[piece[at + first] == piece[at + first + size - 1]]
-            paths = np.zeros((len(first), LONGEST), np.int64)
-            paths[:, :size] = number[first[:, None] + np.arange(size)]
+            paths = np.zeros((len(first), LONGEST), np.int32)
+            for d in range(size):
+                paths[:, d] = number[first + d]
             every.append(paths)
         paths = np.concatenate(every)
+        del every
         paths, counts = _summed(paths, np.ones(len(paths), np.int64))
         yield coded.dictionary, paths, counts, mix(key[paths[:, 0]] + mix(key[paths[:, 1]]))
 
@@ -176,7 +183,7 @@ class _Union:
     def paths_by_name(self) -> tuple[pa.Array, np.ndarray, np.ndarray]:
         shifts = np.cumsum([0, *map(len, self.names)])
         coded = pa.chunked_array(self.names, pa.string()).combine_chunks().dictionary_encode()
-        number = np.append(0, np.asarray(coded.indices).astype(np.int64) + 1)
+        number = np.append(np.int32(0), np.asarray(coded.indices) + np.int32(1))
         paths = [number[np.where(p > 0, p + shift, 0)] for p, shift in zip(self.paths, shifts)]
         total = _summed(np.concatenate(paths), np.concatenate(self.counts))
         self.names, self.paths, self.counts = [coded.dictionary], [total[0]], [total[1]]

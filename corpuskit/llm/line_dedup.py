@@ -156,9 +156,19 @@ def kept_lines(text: Column, keep: Column) -> Column:
     return of.asNondeterministic()(text, keep)
 
 
+def _with_bitmaps(documents: DataFrame, least: int) -> DataFrame:
+    """Each document's columns as ``document``, beside the ``keep`` bitmap of its lines."""
+    bitmaps = written(keep_bitmaps(documents, least), "keep-bitmaps")
+    return join_sized(documents.select(row_key().alias("row"), F.struct("*").alias("document")), bitmaps, "row", "left")
+
+
 def drop_common_lines(documents: DataFrame, least: int = COMMON_DOCUMENTS) -> DataFrame:
     """Every document with ``kept``: its line count, dropped lines and remaining text (null stays null)."""
-    bitmaps = written(keep_bitmaps(documents, least).withColumnRenamed("row", "_row"), "keep-bitmaps")
-    keyed = documents.withColumn("_row", row_key())
-    joined = join_sized(keyed, bitmaps.withColumnRenamed("keep", "_keep"), "_row", "left")
-    return joined.withColumn("kept", kept_lines(F.col("text"), F.col("_keep"))).drop("_row", "_keep")
+    kept = kept_lines(F.col("document.text"), F.col("keep")).alias("kept")
+    return _with_bitmaps(documents, least).select(*[f"document.{c}" for c in documents.columns if c != "kept"], kept)
+
+
+def without_common_lines(documents: DataFrame, least: int = COMMON_DOCUMENTS) -> DataFrame:
+    """Every document with the remaining lines as its text, and its other columns as they were."""
+    text = kept_lines(F.col("document.text"), F.col("keep"))["text"].alias("text")
+    return _with_bitmaps(documents, least).select(*[text if c == "text" else f"document.{c}" for c in documents.columns])

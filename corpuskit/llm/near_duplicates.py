@@ -6,10 +6,11 @@ subset in both. The hashes of subsets are the index. Segments may also be *wide*
 they are indexed with every subset that lacks one shingle, and then stand one
 difference. Each band takes the mix of segments that costs least.
 
-Sets that share an index entry are first paired in a random order that changes
-from entry to entry, so large groups give few pairs for each member. A parity
-sketch rules out pairs that differ too much, and the rest are compared exactly.
-Entries that still hold several components are then compared across them. Where
+Each set is first paired with one neighbour in each of a few entries, which joins
+large groups at the cost of a few pairs for each member. A parity sketch rules out
+pairs that differ too much, and the rest are compared exactly. Entries that still
+hold several components are then compared across them, all members against those
+outside the entry's largest component. Where
 many unlike sets share an entry, as those with a common passage do, two similar
 ones are found by their rarest shingles instead: sets of which at least a given
 share is common have one of the first few in common, in any fixed order.
@@ -42,6 +43,8 @@ _CHANCE_COST = 5
 _PARTNERS = 32
 #: Sets that tell which shingles are common. They set the order of shingles only, so they decide the cost, not the result.
 _ORDER_SETS = 16_000
+#: Entries through which each set is paired before entries are compared in full.
+_ROUNDS = 3
 _HALF = np.uint64(32)
 
 
@@ -302,9 +305,16 @@ def _across(shared: DataFrame, nodes: DataFrame, found: DataFrame, source: DataF
 
 
 def _pairs(members: DataFrame, near: Column) -> DataFrame:
-    """Pairs of nodes in one entry and different groups that are ``near``; the other node's columns end in ``_b``."""
+    """Pairs of nodes in one entry and different groups that are ``near``; the other node's columns end in ``_b``.
+
+    Members of an entry's largest group are only paired with those outside it.
+    """
+    sizes = members.groupBy("entry", "group").agg(F.count(F.lit(1)).alias("n"))
+    largest = sizes.groupBy("entry").agg(F.max_by("group", F.struct("n", "group")).alias("largest"))
+    outside = members.join(largest, "entry").where("group <> largest")
     other = members.select("entry", *[F.col(c).alias(f"{c}_b") for c in members.columns if c != "entry"])
-    pairs = members.join(other, "entry").where(near & (F.col("group") < F.col("group_b")))
+    once = (F.col("group_b") == F.col("largest")) | (F.col("group") < F.col("group_b"))
+    pairs = outside.join(other, "entry").where(near & once & (F.col("group") != F.col("group_b")))
     return pairs.select(F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b"))
 
 
@@ -347,8 +357,7 @@ def link_documents(documents: DataFrame) -> DataFrame:
         size = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * SIMILAR_PERCENT
         budget = (F.col("n_a") + F.col("n_b")) * (100 - SIMILAR_PERCENT) / (100 + SIMILAR_PERCENT)
         compared = pairs.join(side("a"), "a").join(side("b"), "b").where(size)
-        compared = compared.withColumn("apart", _differences(F.col("s_a"), F.col("s_b")))
-        return written(compared.where(F.col("apart") <= budget).select("a", "b", "apart"), "likely-pairs")
+        return written(compared.where(_differences(F.col("s_a"), F.col("s_b")) <= budget).select("a", "b"), "likely-pairs")
 
     def texts_of(pairs: DataFrame) -> DataFrame:
         wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
@@ -366,17 +375,16 @@ def link_documents(documents: DataFrame) -> DataFrame:
             pairs = pairs.join(label, x, "left").withColumn(f"c_{x}", F.coalesce(f"c_{x}", x))
         return pairs.where("c_a <> c_b").select("a", "b")
 
-    beside = shared.select(F.least("before", "node").alias("a"), F.greatest("before", "node").alias("b"))
-    first_pairs = likely(beside.where("a <> b").distinct())
-    texts = texts_of(first_pairs)
-    best = first_pairs.groupBy("b").agg(F.min_by("a", F.struct("apart", "a")).alias("a")).select("a", "b")
-    links = verified(best, texts)
-    rest = apart(first_pairs, components(links)).join(best, ["a", "b"], "left_anti")
-    links = links.union(verified(rest, texts))
-    found = components(links)
-
-    last = likely(_across(shared, nodes, found, source).join(first_pairs, ["a", "b"], "left_anti"))
-    more = verified(last.select("a", "b"), texts_of(last))
+    picks = [F.min_by("before", F.xxhash64("entry", F.lit(i))).alias(f"beside_{i}") for i in range(_ROUNDS)]
+    beside = written(shared.where("before <> node").groupBy("node").agg(*picks), "neighbours")
+    links, found = (documents.sparkSession.createDataFrame([], f"{x} long, {y} long") for x, y in (("a", "b"), ("node", "component")))
+    for i in range(_ROUNDS):
+        pairs = beside.select(F.least(f"beside_{i}", "node").alias("a"), F.greatest(f"beside_{i}", "node").alias("b")).distinct()
+        pairs = likely(apart(pairs, found))
+        links = links.union(verified(pairs, texts_of(pairs)))
+        found = components(links)
+    last = likely(_across(shared, nodes, found, source))
+    more = verified(last, texts_of(last))
     if not more.isEmpty():
         found = components(links.union(more))
 
@@ -392,6 +400,6 @@ def link_documents(documents: DataFrame) -> DataFrame:
 
 def keep_one_of_each(documents: DataFrame) -> DataFrame:
     """One document of each group, the one with the smallest id; equal rows count once and columns stay as they are."""
-    surplus = link_documents(documents).where("row <> kept_row").select(F.col("row").alias("_row")).distinct()
-    rest = documents.withColumn("_row", row_key()).join(written(surplus, "surplus"), "_row", "left_anti")
-    return rest.dropDuplicates(["_row"]).select(documents.columns)
+    surplus = written(link_documents(documents).where("row <> kept_row").select("row").distinct(), "surplus")
+    keyed = documents.select(row_key().alias("row"), F.struct("*").alias("document"))
+    return keyed.join(surplus, "row", "left_anti").dropDuplicates(["row"]).select("document.*")

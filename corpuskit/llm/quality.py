@@ -79,17 +79,16 @@ def _block_statistics(block) -> list[np.ndarray]:
     ]
 
 
-def statistics(text: Column) -> Column:
-    """Struct of counts over a whole text: words, their characters, symbols, repeated lines and passages, shapes."""
+def _statistics(texts: pa.Array) -> pa.Array:
+    parts = [_block_statistics(b) for b in blocks(texts)]
+    names = COUNTS + _SHAPES
+    columns = [np.concatenate([p[i] for p in parts]) if parts else np.zeros(0) for i in range(len(names))]
+    return pa.StructArray.from_arrays([pa.array(c.astype(np.int64)) for c in columns], names=names)
 
-    @F.arrow_udf(_TYPE)
-    def of(texts: pa.Array) -> pa.Array:
-        parts = [_block_statistics(b) for b in blocks(texts)]
-        names = COUNTS + _SHAPES
-        columns = [np.concatenate([p[i] for p in parts]) if parts else np.zeros(0) for i in range(len(names))]
-        return pa.StructArray.from_arrays([pa.array(c.astype(np.int64)) for c in columns], names=names)
 
-    return of.asNondeterministic()(text)
+def statistics(text: Column) -> Column:
+    """Struct of counts over a whole text: words, their characters, symbols, repeated lines and passages, shapes."""
+    return F.arrow_udf(_statistics, _TYPE).asNondeterministic()(text)
 
 
 def base_failed(stats: Column) -> Column:
@@ -198,27 +197,32 @@ def fit_forest(documents: DataFrame, labels: DataFrame, limit: int = LABELLED_RO
     return forest
 
 
-def outlier_score(stats: Column, forest: Forest | None) -> Column:
-    """The forest's outlier score of a document's statistics; 0 without a forest."""
-    if forest is None:
-        return F.lit(0.0)
+def verdict(text: Column, forest: Forest | None) -> Column:
+    """Struct of a text's ``stats``, ``base_failed``, ``outlier_score`` (0 without a forest) and ``kept``."""
+    limit = forest.threshold if forest else 1.0
 
-    @F.arrow_udf("double")
-    def of(counts: pa.Array) -> pa.Array:
-        table = np.column_stack([np.asarray(counts.field(c)) for c in COUNTS + _SHAPES])
-        return pa.array(forest.score(features(table)) if len(table) else np.zeros(0))
+    @F.arrow_udf(f"struct<stats:{_TYPE},base_failed:boolean,outlier_score:double,kept:boolean>")
+    def of(texts: pa.Array) -> pa.Array:
+        stats = _statistics(texts)
+        table = np.column_stack([np.asarray(stats.field(c)) for c in COUNTS + _SHAPES])
+        score = forest.score(features(table)) if forest and len(table) else np.zeros(len(table))
+        n_words, n_repeat = (np.asarray(stats.field(c)) for c in ("n_words", "n_repeat_words"))
+        failed = (n_words < MIN_WORDS) | (100 * n_repeat > MAX_REPEAT_PERCENT * n_words)
+        return pa.StructArray.from_arrays([stats, pa.array(failed), pa.array(score), pa.array(~failed & (score <= limit))],
+                                          names=["stats", "base_failed", "outlier_score", "kept"])
 
-    return of(stats)
+    return of.asNondeterministic()(text)
 
 
 def judge_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Every document with its statistics (``stats``), ``base_failed``, ``outlier_score`` and ``kept``.
+    """Every document with its ``stats``, ``base_failed``, ``outlier_score`` and ``kept``.
 
     All columns of ``documents`` stay; the four new ones replace columns of the same names.
     """
-    forest = fit_forest(documents, labels)
-    judged = documents.withColumn("stats", statistics(F.col("text")))
-    stats = F.col("stats")
-    judged = judged.withColumn("base_failed", base_failed(stats)).withColumn("outlier_score", outlier_score(stats, forest))
-    limit = forest.threshold if forest else 1.0
-    return judged.withColumn("kept", ~F.col("base_failed") & (F.col("outlier_score") <= limit))
+    judged = documents.withColumn("kept", verdict(F.col("text"), fit_forest(documents, labels)))
+    return judged.withColumns({c: F.col("kept")[c] for c in ("stats", "base_failed", "outlier_score", "kept")})
+
+
+def keep_good(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents that pass, with their own columns only."""
+    return documents.where(verdict(F.col("text"), fit_forest(documents, labels))["kept"])
