@@ -7,7 +7,6 @@ documents it keeps; the last returns the packed pieces.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from corpuskit.llm import decontamination, line_dedup, near_duplicates, packing, quality
 from corpuskit.llm.staging import written
@@ -16,12 +15,12 @@ from corpuskit.sources.tables import read_table
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that break the quality rules."""
-    return quality.judge_quality(docs, read_table(spark, sf_dir, "labels")).where("kept").select(docs.columns)
+    return quality.keep_good(docs, read_table(spark, sf_dir, "labels"))
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the lines that many documents share out of every text."""
-    return line_dedup.drop_common_lines(docs).withColumn("text", F.col("kept.text")).select(docs.columns)
+    return line_dedup.without_common_lines(docs)
 
 
 def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,8 +30,7 @@ def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    marked = decontamination.mark_leaks(docs, read_table(spark, sf_dir, "benchmark"))
-    return marked.where(F.size("leaks") == 0).select(docs.columns)
+    return decontamination.without_leaks(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
