@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 _SEGMENT = 1 << 17
 #: Powers of a hash base that a task keeps.
 _KEPT_POWERS = 1 << 19

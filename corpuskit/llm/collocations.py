@@ -153,7 +153,7 @@ def _count_blocks(ranges: int) -> Callable:
         for batch in batches:
             for lang in pc.unique(batch.column("lang")):
                 texts = batch.filter(pc.equal(batch.column("lang"), lang)).column("text")
-                for block in blocks(texts, 8 << 20):
+                for block in blocks(texts, 4 << 20):
                     for names, paths, counts, key in _sequences(block):
                         number = ((key >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
                         order = np.argsort(number, kind="stable")

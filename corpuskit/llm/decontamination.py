@@ -34,13 +34,17 @@ ANCHOR = 12
 #: Bytes of items that one pass over the documents looks for; more items take more passes.
 PASS_BYTES = 16 << 20
 _FILTER_BITS = 22
+#: Texts and bytes that are made plain together.
+_ROWS = 256
+_PLAIN_BYTES = 1 << 19
 #: Hits of pieces looked at together.
 _HITS = 4 << 20
 
 
 def plain_blocks(texts: pa.Array) -> Iterator[Block]:
     """Blocks of the texts in lower case with every run of white space as one space."""
-    return map(_single_spaced, blocks(pc.utf8_lower(texts)))
+    for at in range(0, len(texts), _ROWS):
+        yield from map(_single_spaced, blocks(pc.utf8_lower(texts.slice(at, _ROWS)), _PLAIN_BYTES))
 
 
 def _single_spaced(block: Block) -> Block:

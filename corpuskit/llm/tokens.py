@@ -99,7 +99,7 @@ def _block_ids(block: Block, path: str) -> tuple[np.ndarray, np.ndarray]:
 
 
 #: Larger blocks repeat more words, so fewer pieces are encoded.
-_TOKEN_BLOCK = 8 << 20
+_TOKEN_BLOCK = 4 << 20
 
 
 def token_ids(texts: pa.Array, path: str) -> Iterator[np.ndarray]:
