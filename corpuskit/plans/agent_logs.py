@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpuskit.operators import conversations as conv
-from corpuskit.operators import serving, traces
+from corpuskit.operators import citations, evaluation, releases, serving, span_trees, traces, visits
 from corpuskit.session import new_run_dir
 from corpuskit.sources.tables import append_rows, read_table
 
@@ -128,3 +128,35 @@ def code_scorer_assessments(spark: SparkSession, root: str, out: str | None = No
     path = f"{out or new_run_dir(spark, 'code-scores')}/assessments.parquet"
     append_rows(serving.code_scorer_assessments(_answers(spark, root)), path)
     return spark.read.schema("request_id string, name string, source_type string, value boolean").parquet(path)
+
+
+def session_visits(spark: SparkSession, root: str) -> DataFrame:
+    """Visits of each serving session, cut at pauses of half an hour."""
+    return visits.session_visits(visits.visit_requests(read_table(spark, root, "inference_log")))
+
+
+def span_tree_depth(spark: SparkSession, root: str) -> DataFrame:
+    """Depth and width of every trace's operation tree, those of nested agents included."""
+    both = [read_table(spark, root, name).select("trace_id", "span_id", "parent_span_id") for name in ("spans", "nested_spans")]
+    return span_trees.span_tree_depth(traces.distinct_spans(both[0].union(both[1])))
+
+
+def answer_citations(spark: SparkSession, root: str) -> DataFrame:
+    """Paper ids cited in served answers, checked against the papers stored at the time."""
+    answers = serving.with_answer(_requests(spark, root)).select("request_id", "request_ts", "answer")
+    return citations.answer_citations(answers, read_table(spark, root, "papers"))
+
+
+def release_report(spark: SparkSession, root: str, history: str | None = None) -> DataFrame:
+    """Metrics of every deployed version against the version before it.
+
+    The metrics are appended to ``history``, each run's with its time and the version's git sha.
+    """
+    metrics = releases.version_metrics(
+        read_table(spark, root, "deployments"), _requests(spark, root), read_table(spark, root, "traces"),
+        evaluation.distinct_assessments(read_table(spark, root, "assessments")),
+    )
+    path = f"{history or new_run_dir(spark, 'release-report')}/version_metrics.parquet"
+    run = spark.range(1).select(F.current_timestamp().alias("t")).first()["t"]
+    append_rows(metrics.withColumn("measured_ts", F.lit(run)), path)
+    return releases.release_report(spark.read.parquet(path).where(F.col("measured_ts") == F.lit(run)))

@@ -36,6 +36,9 @@ CASES = [
     (agent_logs.code_scorer_assessments, "code_scores.sql"),
     (agent_logs.session_histories, "session_question_lists.sql"),
     (agent_logs.endpoint_daily_health, "endpoint_day_health.sql"),
+    (agent_logs.session_visits, "session_visits.sql"),
+    (agent_logs.span_tree_depth, "span_tree_depths.sql"),
+    (agent_logs.answer_citations, "cited_papers.sql"),
     (evaluating.read_eval_questions, "eval_question_lines.sql"),
     (evaluating.aggregate_metrics, "run_metrics.sql"),
     (evaluating.traces_with_both_feedback, "traces_judged_and_labelled.sql"),
