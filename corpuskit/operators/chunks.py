@@ -166,9 +166,10 @@ def last_two_batches(docs: DataFrame) -> tuple[int | None, int | None]:
     return latest_batch(docs.where(F.col("processed") < b2)), b2
 
 
-def changed_papers(docs: DataFrame, b2: int) -> DataFrame:
-    """Papers whose newest readable parse is batch ``b2``: the only ones whose chunks can change."""
-    return docs.where(F.col("readable") & (F.col("processed") == b2)).select("paper_id").distinct()
+def changed_papers(docs: DataFrame, b1: int | None, b2: int) -> DataFrame:
+    """Papers with a readable parse after batch ``b1`` and up to ``b2``: the only ones whose chunks can change."""
+    later = F.col("processed") > b1 if b1 is not None else F.lit(True)
+    return docs.where(F.col("readable") & later & (F.col("processed") <= b2)).select("paper_id").distinct()
 
 
 def papers_holding(ids: DataFrame) -> DataFrame:
@@ -183,7 +184,7 @@ def papers_holding(ids: DataFrame) -> DataFrame:
 def chunk_changes_rows(docs: DataFrame, papers: DataFrame, b1: int | None, b2: int) -> DataFrame:
     """Full rows of the chunks that differ between State(b1) and State(b2).
 
-    Only ids that a paper with a readable parse in ``b2`` has or had can
+    Only ids that a paper with a readable parse since ``b1`` has or had can
     differ. Both states are computed for these ids, with every other paper that
     shares one: an id stands for its chunk with the lowest (paper_id, position),
     as in the index. Returns ``id``, ``change`` and the before and after rows as
@@ -194,7 +195,7 @@ def chunk_changes_rows(docs: DataFrame, papers: DataFrame, b1: int | None, b2: i
         current = current_documents(of, upto)
         return current if upto is not None else current.limit(0)
 
-    changed = docs.join(changed_papers(docs, b2), "paper_id", "left_semi")
+    changed = docs.join(changed_papers(docs, b1, b2), "paper_id", "left_semi")
     had, has = (chunk_rows(text_elements(state(changed, b))).select("id") for b in (b1, b2))
     ids = had.union(has).distinct()
     near = docs.join(papers_holding(ids), "paper_id", "left_semi")

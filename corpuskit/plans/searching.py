@@ -14,7 +14,7 @@ from pyspark.sql.utils import AnalysisException
 
 from corpuskit.operators import chunks as ch
 from corpuskit.operators import index as ix
-from corpuskit.operators import ivf
+from corpuskit.operators import ivf, near_chunks, scan, store
 from corpuskit.operators import search as se
 from corpuskit.operators.evaluation import read_eval_questions
 from corpuskit.session import checkpoint_root, new_run_dir
@@ -103,10 +103,24 @@ def _queries(spark: SparkSession, root: str) -> DataFrame:
     return se.prepare_queries(read_table(spark, root, "search_requests"))
 
 
+_HIT = ["query_id", "rank", "id", "score"]
+
+
+def _unfiltered(queries: DataFrame) -> DataFrame:
+    return queries.withColumn("filters", F.lit(None).cast("map<string,string>"))
+
+
+def _best_chunks(index: DataFrame, queries: DataFrame, vector_k, keyword_k) -> tuple[DataFrame, DataFrame]:
+    """The hits by vector and those by keywords, found in one pass and stored."""
+    asked = queries.withColumns({"vector_k": vector_k, "keyword_k": keyword_k})
+    hits = scan.best_chunks(index, asked, se.FILTER_COLUMNS).checkpoint()
+    return tuple(hits.where(F.col("half") == half).select(*_HIT) for half in (scan.VECTOR, scan.KEYWORD))
+
+
 def vector_topk(spark: SparkSession, root: str) -> DataFrame:
     """Exact nearest index chunks by cosine similarity for every search request."""
-    index = _materialised_index(spark, root)
-    return se.vector_topk(index, _queries(spark, root))
+    queries = _unfiltered(_queries(spark, root))
+    return _best_chunks(_materialised_index(spark, root), queries, F.col("k"), F.lit(0))[0]
 
 
 def vector_topk_approx(spark: SparkSession, root: str, n_probe: int | None = None) -> DataFrame:
@@ -118,37 +132,28 @@ def vector_topk_approx(spark: SparkSession, root: str, n_probe: int | None = Non
     return ivf.approx_topk(spark, index, cells, _queries(spark, root), cents, probes)
 
 
-def _bm25(spark: SparkSession, index: DataFrame) -> tuple[DataFrame, int, float]:
-    postings = ix.keyword_postings(index)
-    n, avgdl = se.bm25_statistics(index, postings)
-    return postings, n, avgdl
-
-
 def keyword_topk_bm25(spark: SparkSession, root: str) -> DataFrame:
     """Best BM25 keyword matches per search request over the whole index."""
-    index = _materialised_index(spark, root)
-    postings, n, avgdl = _bm25(spark, index)
-    return se.keyword_topk(postings, _queries(spark, root), n, avgdl)
+    queries = _unfiltered(_queries(spark, root))
+    return _best_chunks(_materialised_index(spark, root), queries, F.lit(0), F.col("k"))[1]
 
 
-def _fused(spark: SparkSession, index: DataFrame, queries: DataFrame, depth: int | None) -> DataFrame:
-    postings, n, avgdl = _bm25(spark, index)
-    vec = se.vector_topk(index, queries, depth=se.FUSION_DEPTH, n_chunks=n)
-    kw = se.keyword_topk(postings, queries, n, avgdl, depth=se.FUSION_DEPTH)
-    return se.rrf_fuse(vec, kw, queries, depth=depth)
+def _fused(index: DataFrame, queries: DataFrame, depth: int | None) -> DataFrame:
+    both = _best_chunks(index, _unfiltered(queries), F.lit(se.FUSION_DEPTH), F.lit(se.FUSION_DEPTH))
+    return se.rrf_fuse(*both, queries, depth=depth)
 
 
 def hybrid_fuse_rrf(spark: SparkSession, root: str) -> DataFrame:
     """One ranking per request from the vector and keyword halves by reciprocal-rank fusion."""
     index = _materialised_index(spark, root)
-    return _fused(spark, index, _queries(spark, root), None)
+    return _fused(index, _queries(spark, root), None)
 
 
 def rerank_overlap(spark: SparkSession, root: str) -> DataFrame:
     """Fused candidates reordered by question-word overlap with text, title and summary."""
     index = _materialised_index(spark, root)
     queries = _queries(spark, root)
-    return se.rerank_overlap(_fused(spark, index, queries, se.FUSION_DEPTH), index, queries)
+    return se.rerank_overlap(_fused(index, queries, se.FUSION_DEPTH), index, queries)
 
 
 def filter_index(spark: SparkSession, root: str) -> DataFrame:
@@ -165,17 +170,10 @@ def search(spark: SparkSession, index: DataFrame, requests: DataFrame) -> DataFr
     return nothing.
     """
     queries = se.prepare_queries(requests).where("filter_valid")
-    postings, n, avgdl = _bm25(spark, index)
-    meta = index.select("id", *se.FILTER_COLUMNS)
-    is_hybrid = F.col("query_type") == "hybrid"
-    ranked = queries.withColumn("k", F.when(is_hybrid, F.lit(se.FUSION_DEPTH)).otherwise(F.col("k")))
-    vec = se.vector_topk(index, ranked.where("query_type <> 'full_text'"), use_filters=True, n_chunks=n)
-    kw_all = se.bm25_scores(postings, queries, n, avgdl).join(meta, "id").join(
-        ranked.where("query_type <> 'ann'").select("query_id", "filters", "k"), "query_id"
-    ).where(se.passes_filters(F.col("filters")))
-    kw = se.rank_hits(kw_all.select("query_id", "id", "score", "k"), "k").select(
-        "query_id", "rank", "id", "score"
-    )
+    kind, is_hybrid = F.col("query_type"), F.col("query_type") == "hybrid"
+    depth = F.when(is_hybrid, se.FUSION_DEPTH)
+    vec, kw = _best_chunks(index, queries, F.coalesce(depth, F.when(kind == "ann", F.col("k")), F.lit(0)),
+                           F.coalesce(depth, F.when(kind == "full_text", F.col("k")), F.lit(0)))
     mode = queries.select("query_id", "query_type", "k")
     ann = vec.join(mode, "query_id").where((F.col("query_type") == "ann") & (F.col("rank") <= F.col("k")))
     full = kw.join(mode, "query_id").where((F.col("query_type") == "full_text") & (F.col("rank") <= F.col("k")))
@@ -199,6 +197,52 @@ def hybrid_search(spark: SparkSession, root: str) -> DataFrame:
     return search(spark, index, read_table(spark, root, "search_requests"))
 
 
+def refresh_stored_index(spark: SparkSession, root: str, path: str) -> None:
+    """Create the index at ``path`` if there is none, and bring it up to the newest batch of parsed documents.
+
+    An index that is up to date is left alone.
+    """
+    parsed, papers = read_table(spark, root, "parsed_docs"), read_table(spark, root, "papers")
+    before, newest = ch.last_two_batches(parsed)
+    state = store.manifest(spark, path)
+    if newest is None or (state is not None and state.batch >= newest):
+        return
+    docs = ch.distinct_documents(parsed)
+    if state is None:
+        first = before if before is not None else newest
+        store.create(spark, path, ch.index_chunks(ch.build_chunks_current(docs, papers, first)), first)
+        state = store.manifest(spark, path)
+    if state.batch < newest:
+        checkpoint_root(spark)
+        changes = ch.chunk_changes_rows(docs, papers, state.batch, newest).checkpoint()
+        store.apply_changes(spark, path, changes, newest)
+
+
+def search_stored_index(spark: SparkSession, path: str, requests: DataFrame) -> DataFrame:
+    """Answer search requests from a stored index, each hit with the ``fields`` that its request names."""
+    index = store.read(spark, path)
+    names = [c for c in index.columns if c not in ("embedding", "tokens")]
+    values = F.create_map(*[x for c in names for x in (F.lit(c), F.col(c).cast("string"))])
+    hits = search(spark, index, requests).select(*_HIT)
+    named = hits.join(requests.select("query_id", "columns"), "query_id").join(index.select("id", values.alias("values")), "id")
+    fields = F.map_filter("values", lambda name, _: F.coalesce(F.array_contains("columns", name), F.lit(False)))
+    return named.select(*_HIT, fields.alias("fields"))
+
+
+def stored_index_search(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Answer every stored search request from the index at ``path``, brought up to date first."""
+    path = path or new_run_dir(spark, "stored-index")
+    refresh_stored_index(spark, root, path)
+    return search_stored_index(spark, path, read_table(spark, root, "search_requests"))
+
+
+def chunk_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of chunks of papers and reports with nearly the same vector, to spot repeated boilerplate."""
+    parsed = read_table(spark, root, "parsed_docs").unionByName(read_table(spark, root, "parsed_reports"))
+    chunks = ch.index_chunks(ch.build_chunks_current(ch.distinct_documents(parsed), read_table(spark, root, "papers")))
+    return near_chunks.near_duplicates(ix.embed(chunks))
+
+
 def latest_paper_on_topic(spark: SparkSession, root: str) -> DataFrame:
     """For each evaluation question, the newest paper among its top five hybrid-search hits."""
     index = _materialised_index(spark, root)
@@ -247,5 +291,5 @@ def model_rerank(spark: SparkSession, root: str, model=None) -> DataFrame:
 
     index = _materialised_index(spark, root)
     queries = _queries(spark, root)
-    cands = _fused(spark, index, queries, se.FUSION_DEPTH)
+    cands = _fused(index, queries, se.FUSION_DEPTH)
     return models.rerank_with_model(cands, index, queries, model or models.overlap_model)

@@ -21,7 +21,6 @@ from corpuskit.operators import ingest, serving
 from corpuskit.streaming.sinks import read_epochs, write_epoch
 
 PARSED_DOCS_SCHEMA = "path string, parsed_content string, processed bigint"
-CHUNK_ROW_SCHEMA = ch.CHUNK_SCHEMA
 FEED_SCHEMA = (
     "paper_id string, title string, authors array<struct<name: string>>, summary string, pdf_url string, "
     "categories array<string>, primary_category string, published_ts timestamp, updated_ts timestamp, fetched_ts timestamp"
@@ -89,32 +88,37 @@ INDEX_STORE_SCHEMA = (
     "id string, paper_id string, chunk_id string, text string, title string, summary string, authors string, "
     "year int, month int, day int, embedding array<float>, position int, processed bigint, epoch int"
 )
+PARSES_SCHEMA = "paper_id string, processed bigint, epoch int"
 
 
-def run_index_stream(spark: SparkSession, source: str, out: str, checkpoint: str, files_per_trigger: int | None = 1) -> None:
-    """Refresh the index from landed chunk rows; a later batch of a paper replaces its earlier entries.
+def run_index_stream(
+    spark: SparkSession, source: str, papers: DataFrame, out: str, checkpoint: str, files_per_trigger: int | None = 1
+) -> None:
+    """Refresh the index from parsed documents as they land; a later readable parse replaces a paper's entries.
 
-    Each trigger stores the embedded entries of the papers it saw, from their
-    newest batch in the trigger. Readers keep, per paper, only the entries of
-    its newest batch, so nothing already stored is rewritten.
+    Each trigger stores which papers it saw parsed, and the embedded entries of
+    their newest parse. A parse without text stores no entries, but still ends
+    those of earlier parses. Nothing already stored is rewritten.
     """
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        newest = batch.groupBy("paper_id").agg(F.max("processed").alias("processed"))
-        rows = batch.join(newest, ["paper_id", "processed"], "left_semi")
-        entries = rows.withColumn("embedding", ix.hashed_embedding("text")).select(*ix.INDEX_COLUMNS, "position", "processed")
+        docs = ch.current_documents(ch.distinct_documents(batch))
+        rows = ch.build_chunks(docs, papers).withColumn("embedding", ix.hashed_embedding("text"))
+        entries = rows.select(*ix.INDEX_COLUMNS, "position", "processed")
         entries.write.mode("overwrite").partitionBy("processed").parquet(f"{out}/entries/epoch={epoch}")
+        docs.select("paper_id", "processed").distinct().write.mode("overwrite").parquet(f"{out}/parses/epoch={epoch}")
 
-    _run(_source(spark, source, CHUNK_ROW_SCHEMA, files_per_trigger), handle, checkpoint, files_per_trigger)
+    _run(_source(spark, source, PARSED_DOCS_SCHEMA, files_per_trigger), handle, checkpoint, files_per_trigger)
 
 
 def read_index_stream(spark: SparkSession, out: str) -> DataFrame:
-    """The index state: each paper's entries from its newest batch, one entry per id."""
+    """The index state: the entries of each paper's newest parse, one entry per id."""
+    parses = read_epochs(spark, f"{out}/parses", PARSES_SCHEMA)
     rows = read_epochs(spark, f"{out}/entries", INDEX_STORE_SCHEMA)
-    if rows is None:
-        return spark.createDataFrame([], "id string").select("id")
-    newest = rows.groupBy("paper_id").agg(F.max("processed").alias("processed"))
-    current = rows.join(newest, ["paper_id", "processed"], "left_semi").dropDuplicates(["paper_id", "position", "processed"])
+    if parses is None or rows is None:
+        return spark.createDataFrame([], INDEX_STORE_SCHEMA).select(*ix.INDEX_COLUMNS)
+    newest = parses.groupBy("paper_id").agg(F.max("processed").alias("processed"))
+    current = rows.join(newest, ["paper_id", "processed"], "left_semi")
     return ch.one_per_id(current, ["paper_id", "position"]).select(*ix.INDEX_COLUMNS)
 
 
