@@ -16,14 +16,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corpuskit.llm.blocks import LOWER, Block, Spans, blocks, hashes, mix, words
 
 UNDETERMINED = "und"
 #: Documents and words of each that the model learns from, at most.
-TRAINING_DOCUMENTS = 6_000
+TRAINING_DOCUMENTS = 1500
 TRAINING_WORDS = 96
 RUN = 12
 EPOCHS = 4
@@ -174,19 +174,21 @@ def learn(texts: list[str], langs: list[str], seed: int = 3) -> Tagger | None:
 
 
 def train_tagger(documents: DataFrame, limit: int = TRAINING_DOCUMENTS) -> Tagger | None:
-    """Learn from at most ``limit`` documents with text and language: those with the smallest hashes of their ids.
+    """Learn from at most ``limit`` documents of each language: those with the smallest hashes of their ids.
 
-    Each gives one passage of ``TRAINING_WORDS`` words from a place that depends on the same hash.
+    Every language with a text is learned, however rare it is. Equal rows count once. Each document gives one passage of ``TRAINING_WORDS`` words from a place that depends on the same hash.
     """
     known = documents.where("lang IS NOT NULL AND text IS NOT NULL AND doc_id IS NOT NULL")
     place = F.xxhash64("doc_id")
-    chosen = known.select("doc_id").distinct().orderBy(place, "doc_id").limit(limit)
+    first = F.row_number().over(Window.partitionBy("lang").orderBy(place, "doc_id"))
+    chosen = known.groupBy("doc_id").agg(F.min("lang").alias("lang")).withColumn("first", first).where(F.col("first") <= limit)
+    chosen = chosen.select("doc_id")
     cut = known.join(F.broadcast(chosen), "doc_id", "left_semi").select(
         place.alias("p"), "lang", F.split("text", "[ \\t\\n\\x0B\\f\\r]+").alias("w")
     )
     at = F.pmod("p", F.greatest(F.size("w") - TRAINING_WORDS, F.lit(0)) + 1).cast("int") + 1
     rows = cut.select("p", "lang", F.array_join(F.slice("w", at, TRAINING_WORDS), " ").alias("text"))
-    found = sorted(rows.collect())
+    found = sorted(rows.distinct().collect())
     return learn([r.text for r in found], [r.lang for r in found])
 
 

@@ -48,7 +48,7 @@ _SPAN = "struct<kind:string,start:bigint,end:bigint>"
 
 
 def rule_spans(text: Column, rule: Rule) -> Column:
-    """Spans of a rule's matches: the lengths of matches and of the gaps between them give the positions."""
+    """Spans of a rule's matches, named by the rule's key: the lengths of matches and of the gaps between them give the positions."""
     pattern = F.lit(rule.pattern)
     hits = F.arrays_zip(
         F.transform(F.split(text, rule.pattern, -1), F.char_length).alias("gap"),
@@ -60,7 +60,7 @@ def rule_spans(text: Column, rule: Rule) -> Column:
     def step(state: Column, hit: Column) -> Column:
         start = state["at"] + hit["gap"]
         end = start + F.coalesce(hit["size"], F.lit(0))
-        span = F.struct(F.lit(rule.kind).alias("kind"), start.alias("start"), end.alias("end"))
+        span = F.struct(F.lit(rule.key).alias("kind"), start.alias("start"), end.alias("end"))
         found = F.when(hit["value"] >= rule.least, F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
         return F.struct(end.alias("at"), found.alias("spans"))
 
@@ -109,17 +109,19 @@ def scan_into_ledger(files: DataFrame, ledger_path: str, rules: tuple[Rule, ...]
 
 
 def find_secrets(files: DataFrame, ledger_path: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """Every file with its secrets (``spans``, by start, then by the order of ``rules``), scanning only what is new."""
+    """Every file with its secrets (``spans``, by start, then by the order of ``rules``), scanning only what is new.
+
+    Findings of earlier versions of a rule stay in the ledger and are not returned.
+    """
     addressed = scan_into_ledger(files, ledger_path, rules)
-    current = F.array(*[F.lit(r.key) for r in rules])
-    order = F.array(*[F.lit(r.kind) for r in rules])
+    current, names = (F.array(*[F.lit(x) for x in own]) for own in ([r.key for r in rules], [r.kind for r in rules]))
     kinds = (
-        _ledger(files, ledger_path).where((F.size("spans") > 0) & F.arrays_overlap("rules", current))
+        _ledger(files, ledger_path).where(F.size("spans") > 0)
         .groupBy("blob").agg(F.array_distinct(F.flatten(F.collect_list("spans"))).alias("spans"))
     )
     ranked = F.transform(
-        F.col("spans"), lambda s: F.struct(s["start"].alias("start"), F.array_position(order, s["kind"]).alias("rank"),
-                                           s["end"].alias("end"), s["kind"].alias("kind"))
+        F.col("spans"), lambda s: F.struct(s["start"].alias("start"), F.array_position(current, s["kind"]).alias("rank"),
+                                           s["end"].alias("end"), F.get(names, F.array_position(current, s["kind"]) - 1).alias("kind"))
     )
     sorted_spans = F.array_sort(F.filter(ranked, lambda s: s["rank"] > 0))
     found = written(kinds.select("blob", sorted_spans.alias("spans")), "secret-findings")

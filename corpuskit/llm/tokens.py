@@ -19,6 +19,8 @@ import tiktoken
 from corpuskit.llm.blocks import WHITE, Block, blocks
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
+#: The vocabulary's one added token, which follows all others and is never split where a text holds it.
+END_OF_TEXT = "<|endoftext|>"
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: White space beyond ASCII; a text that holds any is encoded whole.
@@ -41,7 +43,8 @@ def _encoder(path: str) -> tuple[tiktoken.Encoding, np.ndarray]:
     sizes = np.zeros(max(ranks.values()) + 1, np.int64)
     for token, i in ranks.items():
         sizes[i] = len(token)
-    return tiktoken.Encoding("corpus", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={}), sizes
+    special = {END_OF_TEXT: len(ranks)}
+    return tiktoken.Encoding("corpus", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special), sizes
 
 
 def _join(parts: list[np.ndarray]) -> np.ndarray:
@@ -79,6 +82,8 @@ def _block_ids(block: Block, path: str) -> tuple[np.ndarray, np.ndarray]:
     encode = encoding.encode_ordinary
     if not len(block.data):
         return np.zeros(0, np.uint32), np.zeros(block.rows + 1, np.int64)
+    if END_OF_TEXT.encode() in block.data.tobytes():
+        return _whole(block, lambda text: encoding.encode(text, allowed_special="all"))
     if _WIDE_LEAD[block.data].any() and _WIDE_SPACE.search(block.data.tobytes()):
         return _whole(block, encode)
     white = WHITE[block.data]
