@@ -103,8 +103,8 @@ def _block_ids(block: Block, path: str) -> tuple[np.ndarray, np.ndarray]:
     return ids, bounds
 
 
-#: Larger blocks repeat more words, so fewer pieces are encoded.
-_TOKEN_BLOCK = 4 << 20
+#: Bytes of text encoded together. Larger blocks are no faster and take more of a worker's memory.
+_TOKEN_BLOCK = 1 << 19
 
 
 def token_ids(texts: pa.Array, path: str) -> Iterator[np.ndarray]:
