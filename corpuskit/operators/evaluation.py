@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corpuskit.functions import text
+from corpuskit.functions import jsonpaths, text
 from corpuskit.operators import serving
 
 WORD = re.compile(r"\w+")
@@ -82,6 +82,39 @@ def judge_human_pairs(assessments: DataFrame, name: str = "relevance") -> DataFr
     )
 
 
+def rated_questions(
+    log: DataFrame, traces: DataFrame, assessments: DataFrame, known: DataFrame, name: str = "relevance"
+) -> DataFrame:
+    """Each question with an answer that a person has scored: its best answer and the number of scored ones.
+
+    A trace's score is its latest numeric human one. Equal scores go to the latest
+    request, then to the smallest request id. Questions are compared without outer
+    white space; ``in_eval_set`` tells whether ``known`` holds the question already.
+    """
+    human = assessments.where((F.col("name") == name) & (F.col("source_type") == "HUMAN")).withColumn("x", numeric_value())
+    scores = human.where(F.col("x").isNotNull()).groupBy("trace_id").agg(
+        F.round(F.max_by("x", F.struct("created_ts", "assessment_id"))).cast("int").alias("score")
+    )
+    rated = traces.select("trace_id", "request_id").distinct().join(scores, "trace_id").select("request_id", "score")
+    # Only rated requests go on to the removal of copies and the reading of their JSON.
+    requests = serving.distinct_requests(
+        log.select("request_id", "request_ts", "request", "response").join(rated, "request_id", "left_semi")
+    )
+    answers = requests.select(
+        "request_id", "request_ts", text.strip_ws(jsonpaths.last_user_question("request")).alias("question"),
+        jsonpaths.answer_text("response").alias("answer"),
+    ).where((F.col("question") != "") & F.col("answer").isNotNull())
+    best_first = F.struct(-F.col("score"), -F.unix_micros("request_ts"), F.col("request_id"))
+    best = answers.join(rated, "request_id").groupBy("question").agg(
+        F.min_by(F.struct("answer", "score", "request_id"), best_first).alias("best"), F.count(F.lit(1)).alias("n_rated")
+    )
+    known = known.select("question", F.lit(True).alias("known")).distinct()
+    return best.join(known, "question", "left").select(
+        "question", F.col("best.answer").alias("best_answer"), "best.score", "best.request_id", "n_rated",
+        F.coalesce("known", F.lit(False)).alias("in_eval_set"),
+    )
+
+
 def judge_human_agreement(pairs: DataFrame) -> DataFrame:
     """Confusion counts of judge score against human score."""
     return pairs.groupBy("judge_score", "human_score").agg(F.count(F.lit(1)).alias("n"))

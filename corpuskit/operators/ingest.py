@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Iterator
 from datetime import datetime
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -104,6 +105,42 @@ def document_status(feed: DataFrame, files: DataFrame) -> DataFrame:
     return joined.select("paper_id", status.alias("status"), F.when(F.col("n_full") > 0, F.col("file_path")).alias("file_path"))
 
 
+def paper_stages(feed: DataFrame, files: DataFrame, papers: DataFrame, parsed_docs: DataFrame, category: str = CATEGORY) -> DataFrame:
+    """How far every wanted, stored or parsed paper got, with its current chunks and its last stored run.
+
+    Stages from last to first: ``searchable``, ``no_text`` (readable, but without text), ``unreadable``,
+    ``not_parsed``, ``not_stored`` (its file has landed) and ``no_file``. Documents are reduced to their
+    number of text elements before copies are removed, so no text is shuffled.
+    """
+    elements = F.filter(jsonpaths.document_elements("parsed_content"), lambda e: e["type"] == "text")
+    docs = parsed_docs.select(
+        "path", "processed", F.sha2("parsed_content", 256).alias("content"), text.paper_id_from_path("path").alias("paper_id"),
+        jsonpaths.is_json_object("parsed_content").alias("readable"), F.coalesce(F.size(elements), F.lit(0)).alias("n_text"),
+    ).distinct()
+    runs = docs.groupBy("paper_id", "processed").agg(F.bool_or("readable").alias("readable"), F.sum("n_text").alias("n_text"))
+    file = text.file_name("path")
+    landed = files.where((F.col("length") > 0) & file.endswith(".pdf")).select(F.regexp_replace(file, r"\.pdf$", "").alias("paper_id"))
+    sources = [
+        feed.where(F.array_contains("categories", category)).select("paper_id", F.lit("wanted").alias("source")),
+        landed.withColumn("source", F.lit("landed")),
+        papers.select("paper_id", F.lit("stored").alias("source"), "processed"),
+        runs.withColumn("source", F.lit("parsed")),
+    ]
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), sources)
+    source, readable = F.col("source"), F.coalesce("readable", F.lit(False))
+    per = rows.groupBy("paper_id").agg(
+        F.bool_or(source != "landed").alias("listed"), F.bool_or(source == "landed").alias("landed"),
+        F.bool_or(source == "parsed").alias("parsed"), F.bool_or(readable).alias("readable"),
+        F.coalesce(F.max_by("n_text", F.when(readable, F.col("processed"))), F.lit(0)).cast("long").alias("n_chunks"),
+        F.max(F.when(source == "stored", F.col("processed"))).alias("last_run"),
+    )
+    stage = (
+        F.when(F.col("n_chunks") > 0, "searchable").when(F.col("readable"), "no_text").when(F.col("parsed"), "unreadable")
+        .when(F.col("last_run").isNotNull(), "not_parsed").when(F.col("landed"), "not_stored").otherwise("no_file")
+    )
+    return per.where("listed").select("paper_id", stage.alias("stage"), "n_chunks", "last_run")
+
+
 def new_paper_batch(
     feed: DataFrame, stored: DataFrame, files: DataFrame, start: int, end: int, root: str, category: str = CATEGORY
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpuskit.operators import conversations as conv
-from corpuskit.operators import citations, evaluation, releases, serving, span_trees, traces, visits
+from corpuskit.operators import citations, evaluation, releases, serving, span_times, span_trees, traces, visits
 from corpuskit.session import new_run_dir
 from corpuskit.sources.tables import append_rows, read_table
 
@@ -141,6 +141,13 @@ def span_tree_depth(spark: SparkSession, root: str) -> DataFrame:
     return span_trees.span_tree_depth(traces.distinct_spans(both[0].union(both[1])))
 
 
+def trace_time_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    """Time that each kind of operation takes itself, without the operations it calls."""
+    columns = ["trace_id", "span_id", "parent_span_id", "name", "start_ts", "end_ts"]
+    both = [read_table(spark, root, name).select(*columns) for name in ("spans", "nested_spans")]
+    return span_times.time_by_name(traces.distinct_spans(both[0].union(both[1])))
+
+
 def answer_citations(spark: SparkSession, root: str) -> DataFrame:
     """Paper ids cited in served answers, checked against the papers stored at the time."""
     answers = serving.with_answer(_requests(spark, root)).select("request_id", "request_ts", "answer")

@@ -51,6 +51,14 @@ def trace_rating_vs_judge(spark: SparkSession, root: str) -> DataFrame:
     return ev.trace_rating_vs_judge(ratings, ev.judge_trace_ratings(_assessments(spark, root)))
 
 
+def rated_questions(spark: SparkSession, root: str) -> DataFrame:
+    """Served questions that people have rated, each with its best-rated answer, to extend the evaluation set."""
+    return ev.rated_questions(
+        read_table(spark, root, "inference_log"), read_table(spark, root, "traces"), _assessments(spark, root),
+        read_eval_questions(spark, root),
+    )
+
+
 def _served_answers(spark: SparkSession, root: str) -> DataFrame:
     from corpuskit.operators import serving
 

@@ -41,6 +41,11 @@ def missing_documents_report(spark: SparkSession, root: str) -> DataFrame:
     return ingest.document_status(read_table(spark, root, "paper_feed"), read_table(spark, root, "landed_files"))
 
 
+def paper_stage_report(spark: SparkSession, root: str) -> DataFrame:
+    """How far every wanted paper got from the feed to the search index."""
+    return ingest.paper_stages(*(read_table(spark, root, name) for name in ("paper_feed", "landed_files", "papers", "parsed_docs")))
+
+
 def landed_files_scan(spark: SparkSession, root: str) -> DataFrame:
     """Landed files with paper id, run folder, size and a PDF signature check."""
     return ingest.landed_files_scan(read_table(spark, root, "landed_files"))

@@ -6,7 +6,7 @@ import random
 from collections import Counter
 from datetime import datetime, timedelta
 
-from corpuskit.operators import citations, releases, span_trees, visits
+from corpuskit.operators import citations, releases, span_times, span_trees, visits
 from corpuskit.plans import agent_logs
 
 from .conftest import data_dir
@@ -49,6 +49,32 @@ def test_tree_shapes(spark):
                    "lost": (3, 2, 2, 1, 0)}
 
 
+def test_own_time_of_operations(spark):
+    """Children that overlap, outlast or precede their parent, span many seconds, never end, or name themselves."""
+    rng = random.Random(2)
+    runs = {"root": (None, "root", 1000, 61_000), "self": ("self", "self", 0, 50), "a": ("b", "a", 0, 100), "b": ("a", "b", 50, 200),
+            "open": ("root", "open", 1000, None), "back": ("root", "back", 60_000, 2000), "instant": ("root", "instant", 5000, 5000)}
+    for i in range(400):
+        begin = rng.randrange(0, 70_000, 50)
+        runs[f"c{i}"] = ("root", "call", begin, begin + rng.choice([1, 10, 30, 2500 if i % 40 == 0 else 5]))
+    rows = [("t", i, parent, name, *(None if ms is None else START + timedelta(milliseconds=ms) for ms in (a, b))) for i, (parent, name, a, b) in runs.items()]
+    rows.append(("other", "x", "root", "other", START, START + timedelta(seconds=90)))
+    table = spark.createDataFrame(rows, "trace_id string, span_id string, parent_span_id string, name string, start_ts timestamp, end_ts timestamp")
+    own, total = Counter(), Counter()
+    for i, (_, name, a, b) in runs.items():
+        if b is not None and b >= a:
+            inside = {ms for j, (parent, _, c, d) in runs.items() if parent == i != j and d is not None for ms in range(c, d)}
+            own[name] += len(set(range(a, b)) - inside)
+            total[name] += b - a
+    own["other"] = total["other"] = 90_000
+    got = {r.name: r for r in span_times.time_by_name(table.repartition(4)).collect()}
+    assert {n: r.own_ms for n, r in got.items()} == {n: own[n] for n in total}
+    assert {n: r.total_ms for n, r in got.items()} == dict(total)
+    assert abs(sum(r.own_share for r in got.values()) - 1) < 1e-9 and got["call"].n_spans == 400
+    assert span_times.time_by_name(table.where("false")).isEmpty()
+    assert span_times.time_by_name(table.where("span_id = 'instant'")).first().own_share is None
+
+
 def test_citations_with_and_without_version(spark):
     # Invented answers and paper ids.
     papers = spark.createDataFrame(

@@ -38,8 +38,10 @@ CASES = [
     (agent_logs.endpoint_daily_health, "endpoint_day_health.sql"),
     (agent_logs.session_visits, "session_visits.sql"),
     (agent_logs.span_tree_depth, "span_tree_depths.sql"),
+    (agent_logs.trace_time_breakdown, "operation_own_time.sql"),
     (agent_logs.answer_citations, "cited_papers.sql"),
     (evaluating.read_eval_questions, "eval_question_lines.sql"),
+    (evaluating.rated_questions, "rated_questions.sql"),
     (evaluating.aggregate_metrics, "run_metrics.sql"),
     (evaluating.traces_with_both_feedback, "traces_judged_and_labelled.sql"),
     (evaluating.judge_human_agreement, "judge_human_confusion.sql"),
