@@ -6,7 +6,8 @@ one row per batch and distinct length (lengths are bounded by the longest
 element, so the table stays small however many documents there are). The
 overall group has ``processed`` null. Every exact statistic, including
 medians and quartiles, is then computed from that table, so no task ever
-holds the raw values of a group.
+holds the raw values of a group. A batch without any text element has a row
+too: its counts are 0 and its other values null.
 """
 
 from __future__ import annotations
@@ -20,24 +21,25 @@ from corpuskit.functions import jsonpaths
 LENGTH_BUCKETS = [("0-100", 0), ("100-200", 100), ("200-300", 200), ("300-500", 300), ("500-1000", 500), ("1000+", 1000)]
 
 
-def raw_text_lengths(docs: DataFrame) -> DataFrame:
-    """``(processed, len)`` for each text element with non-null content of each readable document.
+def raw_text_lengths(parsed_docs: DataFrame) -> DataFrame:
+    """``(processed, len)`` for each text element with non-null content of each distinct readable document.
 
-    ``docs`` are distinct parsed document rows with a ``readable`` flag.
+    A document without any gives one row with a null length, so that its batch is not lost.
+    Documents are reduced to a hash and their lengths before copies are removed, so no text is shuffled.
     """
-    els = docs.where("readable").select(
-        "processed", F.explode(jsonpaths.document_elements("parsed_content")).alias("el")
-    )
-    return els.where((F.col("el.type") == "text") & F.col("el.content").isNotNull()).select(
-        "processed", F.length("el.content").cast("long").alias("len")
+    told = F.filter(jsonpaths.document_elements("parsed_content"), lambda e: (e["type"] == "text") & e["content"].isNotNull())
+    docs = parsed_docs.select(
+        "path", "processed", F.sha2("parsed_content", 256).alias("content"),
+        F.transform(told, lambda e: F.length(e["content"]).cast("long")).alias("lengths"),
     )
+    return docs.distinct().select("processed", F.explode_outer("lengths").alias("len"))
 
 
 def length_counts(lengths: DataFrame) -> DataFrame:
-    """Frequency table per batch and overall (``processed`` null): ``(processed, len, cnt)``."""
+    """Frequency table per batch and overall (``processed`` null): ``(processed, len, cnt)``; a null length counts 0."""
     return (
         lengths.groupingSets([["processed", "len"], ["len"]], "processed", "len")
-        .agg(F.count(F.lit(1)).alias("cnt"))
+        .agg(F.count("len").alias("cnt"))
     )
 
 
@@ -64,14 +66,14 @@ def _group_totals(counts: DataFrame) -> DataFrame:
 def length_summary(counts: DataFrame) -> DataFrame:
     """Count, minimum, maximum and exact mean per group."""
     return _group_totals(counts).select(
-        "processed", "n", "min_len", "max_len", (F.col("total_len") / F.col("n")).alias("mean_len")
+        "processed", "n", "min_len", "max_len", F.try_divide("total_len", "n").alias("mean_len")
     )
 
 
 def _value_at(cum: DataFrame, index_col: str, alias: str) -> DataFrame:
-    """The length at a 0-based sorted index held in ``index_col`` of each group."""
+    """The length at a 0-based sorted index held in ``index_col`` of each group; null in an empty group."""
     hit = (F.col("start") <= F.col(index_col)) & (F.col(index_col) < F.col("cum"))
-    return cum.where(hit).select("processed", F.col("len").alias(alias))
+    return cum.groupBy("processed").agg(F.max(F.when(hit, F.col("len"))).alias(alias))
 
 
 def length_upper_median(counts: DataFrame) -> DataFrame:
@@ -130,7 +132,7 @@ def length_histogram(counts: DataFrame, bins: int = 30) -> DataFrame:
     The two bounds come back to the driver as scalars. Equal bounds are
     widened by 0.5 on each side. Empty bins are listed with n = 0.
     """
-    overall = counts.where(F.col("processed").isNull())
+    overall = counts.where(F.col("processed").isNull() & F.col("len").isNotNull())
     mn, mx = overall.agg(F.min("len"), F.max("len")).first()
     spark = counts.sparkSession
     grid = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
@@ -162,7 +164,7 @@ def length_buckets(counts: DataFrame) -> DataFrame:
         per, grid["processed"].eqNullSafe(per["_g"]) & (grid["bucket"] == per["_b"]), "left"
     ).select("processed", "bucket", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"))
     total = F.sum("n").over(Window.partitionBy("processed"))
-    return full.select("processed", "bucket", "n", (F.col("n") * 100.0 / total).alias("pct"))
+    return full.select("processed", "bucket", "n", F.try_divide(F.col("n") * 100.0, total).alias("pct"))
 
 
 def length_quantiles_approx(lengths: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -8,13 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from corpuskit.operators import chunks as ch
 from corpuskit.operators import stats
 from corpuskit.sources.tables import read_table
 
 
 def _lengths(spark: SparkSession, root: str) -> DataFrame:
-    return stats.raw_text_lengths(ch.distinct_documents(read_table(spark, root, "parsed_docs")))
+    return stats.raw_text_lengths(read_table(spark, root, "parsed_docs"))
 
 
 def chunk_length_summary(spark: SparkSession, root: str) -> DataFrame:

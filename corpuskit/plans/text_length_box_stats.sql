@@ -9,6 +9,8 @@ WITH docs AS (
     SELECT processed, CAST(length(el ->> 'content') AS BIGINT) AS len
     FROM els
     WHERE el ->> 'type' = 'text' AND el ->> 'content' IS NOT NULL
+    UNION ALL
+    SELECT DISTINCT processed, NULL FROM parsed_docs
 )
 , q AS (
     SELECT processed,

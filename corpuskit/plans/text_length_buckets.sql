@@ -9,6 +9,8 @@ WITH docs AS (
     SELECT processed, CAST(length(el ->> 'content') AS BIGINT) AS len
     FROM els
     WHERE el ->> 'type' = 'text' AND el ->> 'content' IS NOT NULL
+    UNION ALL
+    SELECT DISTINCT processed, NULL FROM parsed_docs
 )
 , tagged AS (
     SELECT processed, len FROM lengths
@@ -22,7 +24,7 @@ WITH docs AS (
 )
 SELECT g.processed, g.bucket,
        count(t.len) AS n,
-       100.0 * count(t.len) / sum(count(t.len)) OVER (PARTITION BY g.processed) AS pct
+       100.0 * count(t.len) / nullif(sum(count(t.len)) OVER (PARTITION BY g.processed), 0) AS pct
 FROM grid g
 LEFT JOIN tagged t
   ON g.processed IS NOT DISTINCT FROM t.processed

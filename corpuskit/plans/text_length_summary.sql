@@ -9,7 +9,9 @@ WITH docs AS (
     SELECT processed, CAST(length(el ->> 'content') AS BIGINT) AS len
     FROM els
     WHERE el ->> 'type' = 'text' AND el ->> 'content' IS NOT NULL
+    UNION ALL
+    SELECT DISTINCT processed, NULL FROM parsed_docs
 )
-SELECT processed, count(*) AS n, min(len) AS min_len, max(len) AS max_len, avg(len) AS mean_len
+SELECT processed, count(len) AS n, min(len) AS min_len, max(len) AS max_len, avg(len) AS mean_len
 FROM lengths
 GROUP BY GROUPING SETS ((processed), ())

@@ -60,3 +60,21 @@ def test_quantiles_approx_within_rank_tolerance(spark):
         exact_rank = -(-int(p * n * 1000) // 1000)
         ranks = [i + 1 for i, v in enumerate(ordered) if v == got]
         assert min(abs(r - exact_rank) for r in ranks) <= 0.01 * n
+
+
+def test_a_batch_without_text_has_empty_statistics(spark):
+    text = '{"document": {"elements": [{"type": "text", "content": "%s"}, {"type": "text"}, {"type": "figure", "content": "x"}]}}'
+    rows = [("a", text % "abc", 1), ("a", text % "abc", 1), ("b", text % "abc", 1), ("b", "{}", 2), ("c", '{"docu', 3), ("c", None, 3)]
+    lengths = stats.raw_text_lengths(spark.createDataFrame(rows, "path string, parsed_content string, processed bigint"))
+    counts = stats.length_counts(lengths)
+
+    def by_batch(table):
+        return {r.processed: tuple(r)[1:] for r in table.collect()}
+
+    full, none = (2, 3, 3, 3.0), (0, None, None, None)
+    assert by_batch(stats.length_summary(counts)) == {None: full, 1: full, 2: none, 3: none}
+    assert by_batch(stats.length_upper_median(counts)) == {None: (3,), 1: (3,), 2: (None,), 3: (None,)}
+    assert by_batch(stats.length_box_stats(counts))[2] == (None, None, None, None, None, 0)
+    assert by_batch(stats.length_quantiles_approx(lengths))[3] == (None, None, None)
+    assert [(r.n, r.pct) for r in stats.length_buckets(counts).where("processed = 2").collect()] == [(0, None)] * 6
+    assert sum(r.n for r in stats.length_histogram(counts).collect()) == 2
