@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpuskit.functions import jsonpaths, stamps, text
+from corpuskit.session import checkpoint_root
 
 CHUNK_COLUMNS = [
     "paper_id", "chunk_id", "position", "id", "text", "title", "summary",
@@ -181,28 +182,35 @@ def papers_holding(ids: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def chunks_of_two_states(docs: DataFrame, b1: int | None, b2: int) -> DataFrame:
+    """Chunks of the documents that are current as of batch ``b1``, as of ``b2`` or both (``was``, ``now``), each cut once."""
+    readable = docs.where(F.col("readable") & (F.col("processed") <= b2))
+    run = F.col("processed")
+    old = F.max(F.when(run <= b1, run)) if b1 is not None else F.lit(None).cast("long")
+    newest = readable.groupBy("paper_id").agg(old.alias("old"), F.max(run).alias("new"))
+    states = readable.join(newest, "paper_id").withColumns({"was": F.coalesce(run == F.col("old"), F.lit(False)), "now": run == F.col("new")})
+    return chunk_rows(text_elements(states.where("was OR now"), "was", "now"), "was", "now")
+
+
 def chunk_changes_rows(docs: DataFrame, papers: DataFrame, b1: int | None, b2: int) -> DataFrame:
     """Full rows of the chunks that differ between State(b1) and State(b2).
 
     Only ids that a paper with a readable parse since ``b1`` has or had can
-    differ. Both states are computed for these ids, with every other paper that
-    shares one: an id stands for its chunk with the lowest (paper_id, position),
-    as in the index. Returns ``id``, ``change`` and the before and after rows as
-    structs (``before``/``after``).
+    differ. The chunks of these papers are stored, and those of every other paper
+    that shares an id join them: an id stands for its chunk with the lowest
+    (paper_id, position), as in the index. Returns ``id``, ``change`` and the
+    before and after rows as structs (``before``/``after``).
     """
-
-    def state(of: DataFrame, upto: int | None) -> DataFrame:
-        current = current_documents(of, upto)
-        return current if upto is not None else current.limit(0)
-
-    changed = docs.join(changed_papers(docs, b1, b2), "paper_id", "left_semi")
-    had, has = (chunk_rows(text_elements(state(changed, b))).select("id") for b in (b1, b2))
-    ids = had.union(has).distinct()
-    near = docs.join(papers_holding(ids), "paper_id", "left_semi")
-    before, after = (index_chunks(build_chunks(state(near, b), papers).join(ids, "id", "left_semi").select(*CHUNK_COLUMNS)) for b in (b1, b2))
-    cols = CHUNK_COLUMNS
-    joined = before.select("id", F.struct(*cols).alias("before")).join(
-        after.select("id", F.struct(*cols).alias("after")), "id", "full_outer"
+    checkpoint_root(docs.sparkSession)
+    changed = changed_papers(docs, b1, b2).checkpoint()
+    own = chunks_of_two_states(docs.join(changed, "paper_id", "left_semi"), b1, b2).checkpoint()
+    ids = own.select("id").distinct()
+    sharing = papers_holding(ids).join(changed, "paper_id", "left_anti")
+    others = chunks_of_two_states(docs.join(sharing, "paper_id", "left_semi"), b1, b2).join(ids, "id", "left_semi")
+    chunks = own.unionByName(others).join(paper_metadata(papers), "paper_id", "left")
+    row, first = F.struct(*CHUNK_COLUMNS), F.struct("paper_id", "position")
+    states = chunks.groupBy("id").agg(
+        *[F.min_by(row, F.when(F.col(flag), first)).alias(name) for flag, name in (("was", "before"), ("now", "after"))]
     )
     compared = ["paper_id", "chunk_id", "text", "title", "summary", "authors", "year", "month", "day", "processed"]
     same = F.lit(True)
@@ -213,7 +221,7 @@ def chunk_changes_rows(docs: DataFrame, papers: DataFrame, b1: int | None, b2: i
         .when(F.col("after").isNull(), F.lit("delete"))
         .when(~same, F.lit("update"))
     )
-    return joined.withColumn("change", change).where(F.col("change").isNotNull())
+    return states.withColumn("change", change).where(F.col("change").isNotNull())
 
 
 def chunk_changes(changes_rows: DataFrame) -> DataFrame:
