@@ -1,21 +1,74 @@
-"""Paper ids cited in served answers, checked against the stored papers."""
+"""Paper ids cited in served answers: whether the papers are stored, and how far their text backs the answer."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from corpuskit.functions import text
+
 #: A paper id, with the version where one follows.
 CITATION = r"(?<![0-9])[0-9]{4}\.[0-9]{4,7}(?![0-9])(?:v[0-9]+)?"
 
 
-def citable_papers(papers: DataFrame) -> DataFrame:
-    """When a paper was first stored under each id it can be cited by: with its version and without."""
+def _citable(rows: DataFrame, *columns: str) -> DataFrame:
+    """Rows of papers once for each id that a paper can be cited by: with its version and without."""
     plain = F.regexp_replace("paper_id", "v[0-9]+$", "")
-    ids = papers.where(F.col("paper_id").rlike(f"^{CITATION}$")).select(
-        F.explode(F.array_distinct(F.array("paper_id", plain))).alias("citation"), "ingest_ts"
+    named = F.explode(F.array_distinct(F.array("paper_id", plain))).alias("citation")
+    return rows.where(F.col("paper_id").rlike(f"^{CITATION}$")).select(named, *columns)
+
+
+def citable_papers(papers: DataFrame) -> DataFrame:
+    """When a paper was first stored under each id it can be cited by."""
+    return _citable(papers, "ingest_ts").groupBy("citation").agg(F.min("ingest_ts").alias("first_stored"))
+
+
+def citations_in(answer: Column | str) -> Column:
+    """The distinct citations of an answer; null has none."""
+    return F.array_distinct(F.regexp_extract_all(answer, F.lit(CITATION), 0))
+
+
+def cited_chunks(answers: DataFrame, chunks: DataFrame, key: str) -> DataFrame:
+    """Every chunk (``id``) of the papers that an answer cites, with the answer's ``key`` and the ``citation``."""
+    cited = answers.select(key, F.explode(citations_in("answer")).alias("citation"))
+    return cited.join(_citable(chunks, "id"), "citation").select(key, "citation", "id")
+
+
+def answer_grounding(answers: DataFrame, chunks: DataFrame) -> DataFrame:
+    """How much of each answer the papers it cites hold, one row per ``request_id`` and citation of an indexed paper.
+
+    Words are weighted by their rarity among all ``chunks``, as in keyword search. ``support`` is the weight of the
+    answer's distinct words that occur in the text, title or summary of any chunk of the cited paper, as a share of
+    the weight of all of them; it is null for an answer of nothing but citations. ``best_id`` is the chunk that backs
+    most (the smallest id of equals), null if none backs a word. ``chunks`` is read several times: pass a stored table.
+    """
+    spoken = F.array_distinct(text.tokens(F.regexp_replace("answer", CITATION, " ")))
+    said = answers.where(F.size(citations_in("answer")) > 0).select("request_id", spoken.alias("words"))
+    n_chunks = chunks.count()
+    holders = chunks.select(F.explode(F.array_distinct(text.tokens("text"))).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("df"))
+    words = said.select(F.explode("words").alias("word")).distinct().join(holders, "word", "left")
+    df = F.coalesce("df", F.lit(0))
+    weights = words.select("word", F.log(1 + (n_chunks - df + 0.5) / (df + 0.5)).alias("weight"))
+
+    pairs = cited_chunks(answers, chunks, "request_id")
+    whole = F.array_distinct(F.concat(*[text.tokens(c) for c in ("text", "title", "summary")]))
+    held = chunks.join(pairs.select("id").distinct(), "id", "left_semi").select("id", whole.alias("held"))
+    common = F.explode(F.array_intersect("words", "held")).alias("word")
+    backed = pairs.join(held, "id").join(said, "request_id").select("request_id", "citation", "id", common).join(weights, "word")
+
+    one = ["request_id", "citation"]
+    by_chunk = backed.groupBy(*one, "id").agg(F.round(F.sum("weight"), 6).alias("sum"))
+    best = by_chunk.groupBy(*one).agg(F.min_by("id", F.struct(-F.col("sum"), F.col("id"))).alias("best_id"))
+    by_word = backed.groupBy(*one, "word").agg(F.first("weight").alias("weight"))
+    found = by_word.groupBy(*one).agg(F.count(F.lit(1)).alias("n_backed"), F.sum("weight").alias("backed"))
+    total = said.select("request_id", F.explode("words").alias("word")).join(weights, "word").groupBy("request_id").agg(
+        F.count(F.lit(1)).alias("n_tokens"), F.sum("weight").alias("all")
+    )
+    report = pairs.select(*one).distinct().join(total, "request_id", "left").join(found, one, "left").join(best, one, "left")
+    return report.select(
+        *one, F.coalesce("n_tokens", F.lit(0)).alias("n_tokens"), F.coalesce("n_backed", F.lit(0)).alias("n_backed"),
+        F.when(F.col("n_tokens") > 0, F.coalesce("backed", F.lit(0.0)) / F.col("all")).alias("support"), "best_id",
     )
-    return ids.groupBy("citation").agg(F.min("ingest_ts").alias("first_stored"))
 
 
 def answer_citations(answers: DataFrame, papers: DataFrame) -> DataFrame:
