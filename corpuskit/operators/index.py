@@ -17,6 +17,8 @@ from corpuskit.functions import text
 
 DIM = 64
 EMBEDDER_NAME = "hashed-tokens-64"
+#: Slots of the vectors of each embedder.
+EMBEDDERS = {EMBEDDER_NAME: DIM, "hashed-tokens-256": 256}
 INDEX_COLUMNS = [
     "id", "paper_id", "chunk_id", "text", "title", "summary", "authors", "year", "month", "day", "embedding",
 ]
@@ -52,9 +54,9 @@ def embed(chunks: DataFrame, column: str = "text") -> DataFrame:
     return chunks.select("id", hashed_embedding(column).alias("embedding"))
 
 
-def build_vector_index(index_chunks: DataFrame) -> DataFrame:
+def build_vector_index(index_chunks: DataFrame, dim: int = DIM) -> DataFrame:
     """One index entry per chunk id: its columns and its embedding."""
-    return index_chunks.withColumn("embedding", hashed_embedding("text")).select(*INDEX_COLUMNS)
+    return index_chunks.withColumn("embedding", hashed_embedding("text", dim)).select(*INDEX_COLUMNS)
 
 
 def keyword_postings(index_chunks: DataFrame) -> DataFrame:

@@ -162,14 +162,14 @@ def filter_index(spark: SparkSession, root: str) -> DataFrame:
     return se.filter_matches(index, _queries(spark, root), index.count())
 
 
-def search(spark: SparkSession, index: DataFrame, requests: DataFrame) -> DataFrame:
+def search(spark: SparkSession, index: DataFrame, requests: DataFrame, dim: int = ix.DIM) -> DataFrame:
     """Answer a table of search requests: filtered, by mode, reranked, top k, with the chunk text.
 
     Ranking runs over the chunks passing each request's filters, while BM25
     statistics stay those of the whole index. Requests with invalid filters
-    return nothing.
+    return nothing. ``dim`` is the length of the index vectors.
     """
-    queries = se.prepare_queries(requests).where("filter_valid")
+    queries = se.prepare_queries(requests, dim).where("filter_valid")
     kind, is_hybrid = F.col("query_type"), F.col("query_type") == "hybrid"
     depth = F.when(is_hybrid, se.FUSION_DEPTH)
     vec, kw = _best_chunks(index, queries, F.coalesce(depth, F.when(kind == "ann", F.col("k")), F.lit(0)),
@@ -215,15 +215,20 @@ def refresh_stored_index(spark: SparkSession, root: str, path: str) -> None:
     if state.batch < newest:
         checkpoint_root(spark)
         changes = ch.chunk_changes_rows(docs, papers, state.batch, newest).checkpoint()
-        store.apply_changes(spark, path, changes, newest)
+        store.apply_changes(spark, path, changes, newest, state.embedder)
 
 
 def search_stored_index(spark: SparkSession, path: str, requests: DataFrame) -> DataFrame:
-    """Answer search requests from a stored index, each hit with the ``fields`` that its request names."""
-    index = store.read(spark, path)
+    """Answer search requests from a stored index, each hit with the ``fields`` that its request names.
+
+    Questions are embedded as the index is at this moment.
+    """
+    state = store.manifest(spark, path)
+    embedder = state.embedder if state else ix.EMBEDDER_NAME
+    index = store.read(spark, path, embedder, state)
     names = [c for c in index.columns if c not in ("embedding", "tokens")]
     values = F.create_map(*[x for c in names for x in (F.lit(c), F.col(c).cast("string"))])
-    hits = search(spark, index, requests).select(*_HIT)
+    hits = search(spark, index, requests, ix.EMBEDDERS[embedder]).select(*_HIT)
     named = hits.join(requests.select("query_id", "columns"), "query_id").join(index.select("id", values.alias("values")), "id")
     fields = F.map_filter("values", lambda name, _: F.coalesce(F.array_contains("columns", name), F.lit(False)))
     return named.select(*_HIT, fields.alias("fields"))
@@ -236,6 +241,19 @@ def stored_index_search(spark: SparkSession, root: str, path: str | None = None)
     return search_stored_index(spark, path, read_table(spark, root, "search_requests"))
 
 
+def switch_embedder(spark: SparkSession, root: str, path: str | None = None, embedder: str = "hashed-tokens-256") -> DataFrame:
+    """Move the index at ``path`` to another embedder while it stays searchable, and report how each request's hits change."""
+    path = path or new_run_dir(spark, "stored-index")
+    refresh_stored_index(spark, root, path)
+    requests = read_table(spark, root, "search_requests")
+    before = store.manifest(spark, path)
+    store.switch_embedder(spark, path, embedder)
+    old, new = (
+        search(spark, store.read(spark, path, s.embedder, s), requests, ix.EMBEDDERS[s.embedder]) for s in (before, store.manifest(spark, path))
+    )
+    return se.compare_hits(requests, old, new)
+
+
 def chunk_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of chunks of papers and reports with nearly the same vector, to spot repeated boilerplate."""
     parsed = read_table(spark, root, "parsed_docs").unionByName(read_table(spark, root, "parsed_reports"))

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from corpuskit.operators import index as ix
-from corpuskit.operators import near_chunks, store
+from corpuskit.operators import models, near_chunks, store
 from corpuskit.plans import searching
 from corpuskit.streaming import streams
 
@@ -51,6 +51,57 @@ def test_segments_replace_and_come_together(spark, tmp_path, monkeypatch):
     assert len(store.manifest(spark, path).segments) <= 3 and store.manifest(spark, path).batch == 5
 
 
+def test_other_embedder_takes_over_in_one_step(spark, tmp_path, monkeypatch):
+    root, path, new = data_dir("sf0.01"), f"{tmp_path}/index", "hashed-tokens-256"
+    searching.refresh_stored_index(spark, root, path)
+    before, commit = store.manifest(spark, path), store._commit
+    chunks = {r.id: r.text for r in store.read(spark, path).select("id", "text").collect()}
+
+    def while_it_still_works(*args):
+        assert store.manifest(spark, path) == before and store.read(spark, path).count() == len(chunks)
+        commit(*args)
+
+    monkeypatch.setattr(store, "_commit", while_it_still_works)
+    rows = searching.switch_embedder(spark, root, path).collect()
+    monkeypatch.setattr(store, "_commit", commit)
+    after = store.manifest(spark, path)
+    assert (after.embedder, after.version, after.batch) == (new, before.version + 1, before.batch)
+    with pytest.raises(ValueError, match="built with"):
+        store.read(spark, path, ix.EMBEDDER_NAME)
+
+    requests = spark.read.parquet(f"{root}/search_requests.parquet")
+    hits = {"old": {}, "new": {}}
+    for name, table in (("old", searching.hybrid_search(spark, root)), ("new", searching.search_stored_index(spark, path, requests))):
+        for r in table.collect():
+            hits[name].setdefault(r.query_id, {})[r.rank] = r.id
+    got, asked = {r.query_id: r for r in rows}, {r.query_id: r for r in requests.collect()}
+    assert len(got) == len(rows) and got.keys() == asked.keys()
+    for q, r in got.items():
+        a, b = hits["old"].get(q, {}), hits["new"].get(q, {})
+        assert tuple(r)[1:] == (len(a), len(b), len(set(a.values()) & set(b.values())), a.get(1), b.get(1))
+        assert r.n_old == r.n_new
+        if asked[q].query_type == "full_text":
+            assert r.n_common == r.n_old and r.old_first == r.new_first
+
+    vectors = models.hashed_model(list(chunks.values()), 256).astype(np.float32).astype(np.float64)
+    plain = [r for r in asked.values() if r.query_type == "ann" and r.filters is None]
+    assert plain
+    for r in plain:
+        scores = np.round(vectors @ models.hashed_model([r.query_text], 256)[0].astype(np.float32), 6)
+        best = sorted(zip(-scores, chunks))[: r.k or 5]
+        assert [hits["new"][r.query_id][i + 1] for i in range(len(best))] == [i for _, i in best]
+
+
+def test_changes_after_a_switch_use_the_new_embedder(spark, tmp_path):
+    path, new = f"{tmp_path}/index", "hashed-tokens-256"
+    store.create(spark, path, _chunks(spark, {"a": "one", "b": None}), 1)
+    store.switch_embedder(spark, path, new)
+    store.switch_embedder(spark, path, new)
+    assert store.manifest(spark, path).version == 2
+    store.apply_changes(spark, path, _chunks(spark, {"c": "three"}).selectExpr("id", "'insert' AS change", "struct(*) AS after"), 2, new)
+    assert {r.id: len(r.embedding) for r in store.read(spark, path, new).collect()} == {"a": 256, "b": 256, "c": 256}
+
+
 def test_streamed_index_drops_papers_parsed_to_no_text(spark, tmp_path):
     """Made-up parses land in two runs of the stream."""
     papers = spark.createDataFrame([], PAPERS)
