@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import math
+import time
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from corpuskit.operators import index as ix
-from corpuskit.operators import models
+from corpuskit.operators import models, near_chunks
 from corpuskit.plans import searching
 
 from .conftest import data_dir, rows_of
@@ -169,3 +171,20 @@ def test_unsettled_cells_are_refused(spark):
     vectors = searching.embed_chunks(spark, data_dir(SCALE)).select("id", "embedding")
     with pytest.raises(RuntimeError, match="still move"):
         ivf.kmeans_cells(spark, vectors, max_iter=1)
+
+
+def test_near_duplicates_among_vectors_around_one_direction(spark):
+    """Vectors that are all somewhat alike meet in many bands, but only pairs that are nearly the same are worth storing."""
+    # Made-up vectors: the last 100 are near copies of the first 100.
+    rng = np.random.default_rng(2)
+    some = rng.normal(size=(15_000, 64)) * 0.06 + np.eye(64)[0]
+    table = np.concatenate([some, some[:100] + rng.normal(size=(100, 64)) * 0.005])
+    table = (table / np.linalg.norm(table, axis=1, keepdims=True)).astype(np.float32)
+    rows = pa.table({"id": [f"{i:06d}" for i in range(len(table))], "embedding": pa.array(table.tolist(), pa.list_(pa.float32()))})
+    start = time.monotonic()
+    got = near_chunks.near_duplicates(spark.createDataFrame(rows)).collect()
+    assert time.monotonic() - start < 40
+    pairs = {(int(r.id_a), int(r.id_b)): r.cosine for r in got}
+    exact = table.astype(np.float64)
+    assert len(pairs) == len(got) and all(a < b and abs(exact[a] @ exact[b] - c) < 1e-6 and c >= 0.95 for (a, b), c in pairs.items())
+    assert sum((i, 15_000 + i) in pairs for i in range(100)) >= 90
