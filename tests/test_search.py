@@ -188,3 +188,13 @@ def test_near_duplicates_among_vectors_around_one_direction(spark):
     exact = table.astype(np.float64)
     assert len(pairs) == len(got) and all(a < b and abs(exact[a] @ exact[b] - c) < 1e-6 and c >= 0.95 for (a, b), c in pairs.items())
     assert sum((i, 15_000 + i) in pairs for i in range(100)) >= 90
+
+
+def test_embedding_with_many_slots(spark):
+    """The cost of an embedding grows with the tokens of a text, not with tokens times slots."""
+    # Made-up words.
+    texts = [" ".join(f"w{i * j % 7919}" for j in range(20_000)) for i in range(1, 9)]
+    start = time.monotonic()
+    got = [r.e for r in spark.createDataFrame([(t,) for t in texts], "t string").select(ix.hashed_embedding("t", 16_384).alias("e")).collect()]
+    assert time.monotonic() - start < 30
+    assert np.allclose(np.array(got), models.hashed_model(texts, 16_384), atol=1e-7)
