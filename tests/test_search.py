@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 import time
 from collections import Counter
@@ -198,3 +199,19 @@ def test_embedding_with_many_slots(spark):
     got = [r.e for r in spark.createDataFrame([(t,) for t in texts], "t string").select(ix.hashed_embedding("t", 16_384).alias("e")).collect()]
     assert time.monotonic() - start < 30
     assert np.allclose(np.array(got), models.hashed_model(texts, 16_384), atol=1e-7)
+
+
+def test_centroids_after_some_passes(spark):
+    """Passes over several tasks move the centroids as plain passes over all vectors do."""
+    from corpuskit.operators import ivf
+
+    # Made-up vectors.
+    table = np.random.default_rng(4).normal(size=(3000, 64)).astype(np.float32)
+    rows = pa.table({"id": [str(i) for i in range(3000)], "embedding": pa.array(table.tolist(), pa.list_(pa.float32()))})
+    got, settled = ivf.fit_centroids(spark.createDataFrame(rows).repartition(5), 20, 3)
+    first = sorted(range(3000), key=lambda i: hashlib.md5(str(i).encode()).hexdigest())[:20]
+    want = np.unique(table[first].astype(np.float64), axis=0)
+    for _ in range(3):
+        cell = ((table[:, None] - want[None]) ** 2).sum(2).argmin(1)
+        want = np.array([table[cell == c].astype(np.float64).mean(0) for c in range(20)])
+    assert not settled and np.allclose(got, want, atol=1e-9)
