@@ -215,3 +215,25 @@ def test_centroids_after_some_passes(spark):
         cell = ((table[:, None] - want[None]) ** 2).sum(2).argmin(1)
         want = np.array([table[cell == c].astype(np.float64).mean(0) for c in range(20)])
     assert not settled and np.allclose(got, want, atol=1e-9)
+
+
+def test_approximate_search_fits_cells_on_a_sample(spark, corpus, monkeypatch):
+    from corpuskit.operators import ivf
+
+    fitted, fit = [], ivf.fit_centroids
+    monkeypatch.setattr(ivf, "SAMPLE_ROWS", 200)
+    monkeypatch.setattr(ivf, "fit_centroids", lambda vectors, *rest: fitted.append(vectors.count()) or fit(vectors, *rest))
+    test_approximate_search_recall(spark, corpus)
+    assert 50 < fitted[0] < 400 < len(corpus[1])
+
+
+def test_equal_scores_keep_only_the_first_chunks(spark):
+    """A question without words is as near to one chunk as to any other."""
+    from types import SimpleNamespace
+
+    from corpuskit.operators import scan
+
+    questions = SimpleNamespace(wanted=np.array([[3, 2], [0, 0]]), vectors=np.zeros((2, 4)))
+    places = np.arange(1000.0)[::-1]
+    hits = list(scan._by_vector(questions, np.arange(2), np.arange(1000), np.ones((1000, 4)), np.full(2, -np.inf), places))
+    assert sum(len(h[0]) for h in hits) <= 6 and set(hits[0][2].tolist()) == {997, 998, 999}
