@@ -4,7 +4,7 @@ Documents are cut into pieces, pieces are dealt into groups of bounded size,
 and each group is packed on its own, so one task never holds more than a group.
 A group starts from the best-fit solution. While that is above the lower bound,
 bin completion looks for a better one: it fills bins around the largest piece
-left, trying only fillings that no other filling dominates, and gives up a
+left, first with a few full fillings and then with all of them, and gives up a
 branch as soon as its waste exceeds what a better solution could afford.
 
 A null or empty text is a document of only the end mark.
@@ -13,7 +13,7 @@ A null or empty text is a document of only the end mark.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -91,7 +91,7 @@ def least_bins(lengths: np.ndarray, size: int) -> int:
 
 
 def _fillings(counts: list[int], present: int, room: int) -> list[tuple[int, ...]]:
-    """Undominated sets of at most three pieces that fit into ``room``, fullest first."""
+    """The fullest sets of at most three pieces that fit into ``room``, fullest first."""
 
     def largest(most: int) -> int:
         return (present & ((1 << (most + 1)) - 1)).bit_length() - 1 if most > 0 else 0
@@ -121,8 +121,35 @@ def _fillings(counts: list[int], present: int, room: int) -> list[tuple[int, ...
     return sorted(set(found), key=lambda f: (-sum(f), len(f)))[:8] if len(found) > 8 else sorted(set(found), key=lambda f: (-sum(f), len(f)))
 
 
+def _every_filling(counts: list[int], present: int, room: int) -> Iterator[tuple[int, ...]]:
+    """All sets of pieces that fit into ``room`` and take no further piece as small as their smallest, larger pieces first."""
+
+    def grow(chosen: tuple[int, ...], most: int, left: int) -> Iterator[tuple[int, ...]]:
+        fitting, full = present & ((1 << (min(most, left) + 1)) - 1), True
+        while fitting:
+            n = fitting.bit_length() - 1
+            fitting ^= 1 << n
+            if counts[n] > chosen.count(n):
+                full = False
+                yield from grow((*chosen, n), n, left - n)
+        if full:
+            yield chosen
+
+    return grow((), room, room)
+
+
 def complete_bins(lengths: np.ndarray, size: int, bins: list[list[int]], steps: int = SEARCH_STEPS) -> list[list[int]]:
-    """Search for a packing with fewer bins than ``bins`` by depth-first bin completion."""
+    """Search for a packing with fewer bins than ``bins`` by depth-first bin completion.
+
+    Most solutions are found with a few full fillings of each bin. If those don't lead to the lower bound,
+    the search starts again with every filling that there is. Both may take ``steps``.
+    """
+    for fillings in (_fillings, _every_filling):
+        bins = _completed(lengths, size, bins, steps, fillings)
+    return bins
+
+
+def _completed(lengths: np.ndarray, size: int, bins: list[list[int]], steps: int, fillings: Callable) -> list[list[int]]:
     bound, total = least_bins(lengths, size), int(lengths.sum())
     while len(bins) > bound and steps > 0:
         counts = np.bincount(lengths, minlength=size + 1).tolist()
@@ -144,7 +171,7 @@ def complete_bins(lengths: np.ndarray, size: int, bins: list[list[int]], steps:
                 break
             largest = present.bit_length() - 1
             take((largest,), 1)
-            options = iter(_fillings(counts, present, size - largest))
+            options = iter(fillings(counts, present, size - largest))
             path.append(([largest], options, 0))
             while path:
                 (pieces, options, waste), steps = path[-1], steps - 1
