@@ -32,7 +32,11 @@ TOP = 2000
 #: Text for each range of paths.
 RANGE_BYTES = 16 << 20
 _SEGMENT = 1 << 19
-_UNITE = 2 << 20
+#: Bits for the number of a word of one segment, and their places in the number of a path.
+_BITS = 20
+_SHIFTS = [_BITS * d for d in reversed(range(LONGEST))]
+_UNITE = 1 << 20
+_KEY = f"S{4 * LONGEST}"
 
 _BREAKS = np.zeros(256, bool)
 _BREAKS[[*b".,;:!?", 10, 11, 12, 13]] = True
@@ -126,13 +130,17 @@ def _sequences(block: Block) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray,
         for size in range(1, LONGEST + 1):
             first = np.arange(max(min(_SEGMENT, len(number) - size + 1), 0))
             first = first[piece[at + first] == piece[at + first + size - 1]]
-            paths = np.zeros((len(first), LONGEST), np.int32)
-            for d in range(size):
-                paths[:, d] = number[first + d]
-            every.append(paths)
-        paths = np.concatenate(every)
+            path = number[first].astype(np.int64) << _SHIFTS[0]
+            for d in range(1, size):
+                path |= number[first + d].astype(np.int64) << _SHIFTS[d]
+            every.append(path)
+        path = np.concatenate(every)
         del every
-        paths, counts = _summed(paths, np.ones(len(paths), np.int64))
+        path.sort()
+        first = np.flatnonzero(np.concatenate(([True], path[1:] != path[:-1])))[: len(path)]
+        counts, path = np.diff(np.append(first, len(path))), path[first]
+        paths = np.stack([(path >> shift) & ((1 << _BITS) - 1) for shift in _SHIFTS], axis=1).astype(np.int32)
+        del path, first
         yield coded.dictionary, paths, counts, mix(key[paths[:, 0]] + mix(key[paths[:, 1]]))
 
 
@@ -153,7 +161,7 @@ def _count_blocks(ranges: int) -> Callable:
         for batch in batches:
             for lang in pc.unique(batch.column("lang")):
                 texts = batch.filter(pc.equal(batch.column("lang"), lang)).column("text")
-                for block in blocks(texts, 4 << 20):
+                for block in blocks(texts, 3 << 20):
                     for names, paths, counts, key in _sequences(block):
                         number = ((key >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
                         order = np.argsort(number, kind="stable")
@@ -166,38 +174,57 @@ def _count_blocks(ranges: int) -> Callable:
 
 
 class _Union:
-    """The sum of automata, brought to distinct paths whenever many have been added."""
+    """The sum of automata: distinct paths in order with their counts, into which new ones are merged many at a time.
+
+    Words keep their numbers as more are added. A path is stored as the bytes of its numbers, highest first, which sort like the path.
+    """
 
     def __init__(self) -> None:
-        self.names, self.paths, self.counts, self.added = [], [], [], 0
+        self.names = pa.array([], pa.string())
+        self.keys, self.counts = np.zeros(0, _KEY), np.zeros(0, np.int64)
+        self.new, self.added = [], 0
 
     def add(self, names: pa.Array, paths: np.ndarray, counts: np.ndarray) -> None:
-        self.names.append(names)
-        self.paths.append(paths)
-        self.counts.append(counts)
+        self.new.append((names, paths, counts))
         self.added += len(paths)
         if self.added > _UNITE:
-            self.paths_by_name()
-            self.added = 0
-
-    def paths_by_name(self) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-        shifts = np.cumsum([0, *map(len, self.names)])
-        coded = pa.chunked_array(self.names, pa.string()).combine_chunks().dictionary_encode()
-        number = np.append(np.int32(0), np.asarray(coded.indices) + np.int32(1))
-        paths = [number[np.where(p > 0, p + shift, 0)] for p, shift in zip(self.paths, shifts)]
-        total = _summed(np.concatenate(paths), np.concatenate(self.counts))
-        self.names, self.paths, self.counts = [coded.dictionary], [total[0]], [total[1]]
-        return coded.dictionary, *total
+            self._merge()
+
+    def _merge(self) -> None:
+        if not self.new:
+            return
+        names, paths, counts = zip(*self.new)
+        self.new, self.added = [], 0
+        coded = pa.chunked_array([self.names, *names], pa.string()).combine_chunks().dictionary_encode()
+        number = np.asarray(coded.indices)[len(self.names) :] + np.int32(1)
+        ends = np.cumsum([len(n) for n in names])
+        own = [np.append(np.int32(0), number[end - len(n) : end])[p] for n, end, p in zip(names, ends, paths)]
+        self.names = coded.dictionary
+        del names, paths, coded
+        paths, counts = _summed(np.concatenate(own), np.concatenate(counts))
+        del own
+        keys = paths.astype(">i4").view(_KEY).ravel()
+        at = np.searchsorted(self.keys, keys)
+        known = np.zeros(len(keys), bool)
+        inside = at < len(self.keys)
+        known[inside] = self.keys[at[inside]] == keys[inside]
+        self.counts[at[known]] += counts[known]
+        self.keys = np.insert(self.keys, at[~known], keys[~known])
+        self.counts = np.insert(self.counts, at[~known], counts[~known])
+
+    def often(self, least: int) -> tuple[pa.Array, np.ndarray, np.ndarray, int]:
+        """Words, the paths found ``least`` times with their counts, and the number of all words."""
+        self._merge()
+        single = self.keys.view(">i4").reshape(-1, LONGEST)[:, 1] == 0
+        often = self.counts >= least
+        return self.names, self.keys[often].view(">i4").reshape(-1, LONGEST).astype(np.int32), self.counts[often], self.counts[single].sum()
 
 
 def _unite(least: int) -> Callable:
     """Frequent phrases of each language and range, and the range's word occurrences as the phrase null."""
 
     def phrases(lang, union: _Union) -> pa.RecordBatch:
-        names, paths, counts = union.paths_by_name()
-        total = counts[paths[:, 1] == 0].sum()
-        often = counts >= least
-        paths, counts = paths[often], counts[often]
+        names, paths, counts, total = union.often(least)
         sizes = (paths > 0).sum(axis=1)
         ends = pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32))
         text = pc.binary_join(pa.ListArray.from_arrays(ends, names.take(pa.array(paths[paths > 0] - 1))), " ")

@@ -5,9 +5,11 @@ from __future__ import annotations
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -122,6 +124,25 @@ def test_automata_return_their_paths():
     assert len(arcs) < len(paths)
 
 
+def test_united_automata_take_little_memory(monkeypatch):
+    monkeypatch.setattr(collocations, "_UNITE", 1 << 14)
+    names = pa.array([f"w{i}" for i in range(500)])
+    random = np.random.default_rng(5)
+    drawn = [random.integers(1, 501, (8000, 3)).astype(np.int32) for _ in range(50)]
+    for paths in drawn:
+        paths[:2000] = random.integers(1, 9, (2000, 3))
+    stored = [collocations._stored("en", 0, names, *collocations._summed(p, np.ones(len(p), np.int64))) for p in drawn]
+    tracemalloc.start()
+    found = pa.Table.from_batches(list(collocations._unite(10)(iter(stored))))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    paths, counts = np.unique(np.concatenate(drawn), axis=0, return_counts=True)
+    want = {" ".join(f"w{i - 1}" for i in p): n for p, n in zip(paths[counts >= 10].tolist(), counts[counts >= 10].tolist())}
+    got = dict(zip(found["phrase"].to_pylist(), found["f"].to_pylist()))
+    assert got.pop(None) == 0 and got == want
+    assert peak < 60 * len(paths)
+
+
 def test_scores_beyond_64_bits_are_exact(spark):
     a, left, right = 9_000_000_000_001, 9_500_000_000_007, 9_700_000_000_003
     row = spark.range(1).select(collocations._ratio(F.lit(a), F.lit(left), F.lit(right)).alias("s")).first()
