@@ -11,10 +11,14 @@ from corpuskit.functions import text
 CITATION = r"(?<![0-9])[0-9]{4}\.[0-9]{4,7}(?![0-9])(?:v[0-9]+)?"
 
 
+def _plain(paper_id: str) -> Column:
+    """A paper id without its version."""
+    return F.regexp_replace(paper_id, "v[0-9]+$", "")
+
+
 def _citable(rows: DataFrame, *columns: str) -> DataFrame:
     """Rows of papers once for each id that a paper can be cited by: with its version and without."""
-    plain = F.regexp_replace("paper_id", "v[0-9]+$", "")
-    named = F.explode(F.array_distinct(F.array("paper_id", plain))).alias("citation")
+    named = F.explode(F.array_distinct(F.array("paper_id", _plain("paper_id")))).alias("citation")
     return rows.where(F.col("paper_id").rlike(f"^{CITATION}$")).select(named, *columns)
 
 
@@ -41,6 +45,8 @@ def answer_grounding(answers: DataFrame, chunks: DataFrame) -> DataFrame:
     answer's distinct words that occur in the text, title or summary of any chunk of the cited paper, as a share of
     the weight of all of them; it is null for an answer of nothing but citations. ``best_id`` is the chunk that backs
     most (the smallest id of equals), null if none backs a word. ``chunks`` is read several times: pass a stored table.
+
+    The words of a paper's chunks are brought together once, and meet each answer that cites it in one row.
     """
     spoken = F.array_distinct(text.tokens(F.regexp_replace("answer", CITATION, " ")))
     said = answers.where(F.size(citations_in("answer")) > 0).select("request_id", spoken.alias("words"))
@@ -50,24 +56,31 @@ def answer_grounding(answers: DataFrame, chunks: DataFrame) -> DataFrame:
     df = F.coalesce("df", F.lit(0))
     weights = words.select("word", F.log(1 + (n_chunks - df + 0.5) / (df + 0.5)).alias("weight"))
 
-    pairs = cited_chunks(answers, chunks, "request_id")
+    weighted = said.select("request_id", F.explode("words").alias("word")).join(weights, "word").groupBy("request_id").agg(
+        F.map_from_entries(F.collect_set(F.struct("word", "weight"))).alias("weights")
+    )
+    cited = answers.select("request_id", F.explode(citations_in("answer")).alias("citation")).withColumn("plain", _plain("citation"))
     whole = F.array_distinct(F.concat(*[text.tokens(c) for c in ("text", "title", "summary")]))
-    held = chunks.join(pairs.select("id").distinct(), "id", "left_semi").select("id", whole.alias("held"))
-    common = F.explode(F.array_intersect("words", "held")).alias("word")
-    backed = pairs.join(held, "id").join(said, "request_id").select("request_id", "citation", "id", common).join(weights, "word")
-
-    one = ["request_id", "citation"]
-    by_chunk = backed.groupBy(*one, "id").agg(F.round(F.sum("weight"), 6).alias("sum"))
-    best = by_chunk.groupBy(*one).agg(F.min_by("id", F.struct(-F.col("sum"), F.col("id"))).alias("best_id"))
-    by_word = backed.groupBy(*one, "word").agg(F.first("weight").alias("weight"))
-    found = by_word.groupBy(*one).agg(F.count(F.lit(1)).alias("n_backed"), F.sum("weight").alias("backed"))
-    total = said.select("request_id", F.explode("words").alias("word")).join(weights, "word").groupBy("request_id").agg(
-        F.count(F.lit(1)).alias("n_tokens"), F.sum("weight").alias("all")
+    papers = chunks.where(F.col("paper_id").rlike(f"^{CITATION}$")).withColumn("plain", _plain("paper_id"))
+    papers = papers.join(cited.select("plain").distinct(), "plain", "left_semi").groupBy("plain").agg(
+        F.collect_list(F.struct("id", "paper_id", whole.alias("held"))).alias("chunks")
     )
-    report = pairs.select(*one).distinct().join(total, "request_id", "left").join(found, one, "left").join(best, one, "left")
-    return report.select(
-        *one, F.coalesce("n_tokens", F.lit(0)).alias("n_tokens"), F.coalesce("n_backed", F.lit(0)).alias("n_backed"),
-        F.when(F.col("n_tokens") > 0, F.coalesce("backed", F.lit(0.0)) / F.col("all")).alias("support"), "best_id",
+
+    def weight_of(words: Column) -> Column:
+        return F.aggregate(words, F.lit(0.0), lambda total, word: total + F.col("weights")[word])
+
+    matching = F.filter("chunks", lambda c: F.col("citation").isin(F.col("plain"), c["paper_id"]))
+    none = F.create_map().cast("map<string,double>")
+    met = cited.join(weighted, "request_id", "left").join(papers, "plain").select(
+        "request_id", "citation", F.coalesce("weights", none).alias("weights"), matching.alias("chunks")
+    ).where(F.size("chunks") > 0).withColumn("words", F.map_keys("weights"))
+    backing = F.transform("chunks", lambda c: F.struct(c["id"].alias("id"), F.array_intersect("words", c["held"]).alias("words")))
+    found = met.select("request_id", "citation", "weights", "words", F.filter(backing, lambda c: F.size(c["words"]) > 0).alias("backing"))
+    found = found.withColumn("backed", F.array_distinct(F.flatten("backing.words")))
+    best = F.array_min(F.transform("backing", lambda c: F.struct((-F.round(weight_of(c["words"]), 6)).alias("less"), c["id"].alias("id"))))
+    return found.select(
+        "request_id", "citation", F.size("words").cast("long").alias("n_tokens"), F.size("backed").cast("long").alias("n_backed"),
+        F.when(F.size("words") > 0, weight_of(F.col("backed")) / weight_of(F.col("words"))).alias("support"), best["id"].alias("best_id"),
     )
 
 

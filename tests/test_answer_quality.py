@@ -71,6 +71,22 @@ def test_grounding_of_odd_answers(spark):
     assert citations.answer_grounding(spark.createDataFrame([], "request_id string, answer string"), chunks).isEmpty()
 
 
+def test_grounding_does_not_send_the_words_of_a_chunk_with_each_answer(spark, capsys):
+    # An invented paper and answer.
+    chunks = spark.createDataFrame([("a", "2601.00001v1", "nets", "", "")], "id string, paper_id string, text string, title string, summary string")
+    answers = spark.createDataFrame([("r", "nets 2601.00001")], "request_id string, answer string")
+    names = "spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"
+    for name in names:
+        spark.conf.set(name, "-1")
+    try:
+        citations.answer_grounding(answers, chunks).explain()
+    finally:
+        for name in names:
+            spark.conf.unset(name)
+    plan = capsys.readouterr().out
+    assert "hashpartitioning(plain#" in plan and "hashpartitioning(id#" not in plan
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_grounding_of_served_answers(spark, scale):
     root = data_dir(scale)
