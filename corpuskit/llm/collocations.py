@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corpuskit.llm.blocks import LOWER, WHITE, Block, blocks, hashes, mix, words
-from corpuskit.llm.staging import written
+from corpuskit.llm.staging import batches_of, written
 
 #: Longest phrase in words, and the least count of a phrase.
 LONGEST = 3
@@ -31,6 +31,8 @@ ABSORBED_PERCENT = 50
 TOP = 2000
 #: Text for each range of paths.
 RANGE_BYTES = 16 << 20
+#: Texts or automata that a task takes at a time.
+BATCH_BYTES = 8 << 20
 _SEGMENT = 1 << 19
 #: Bits for the number of a word of one segment, and their places in the number of a path.
 _BITS = 20
@@ -257,7 +259,8 @@ def count_phrases(documents: DataFrame, least: int = LEAST) -> DataFrame:
     ranges = (source.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // RANGE_BYTES + 1
     automata = source.mapInArrow(_count_blocks(ranges), _AUTOMATON)
     together = automata.repartition("lang", "range").sortWithinPartitions("lang", "range")
-    return written(together.mapInArrow(_unite(least), "lang string, phrase string, size int, f long"), "phrase-counts")
+    with batches_of(documents.sparkSession, BATCH_BYTES):
+        return written(together.mapInArrow(_unite(least), "lang string, phrase string, size int, f long"), "phrase-counts")
 
 
 def _ratio(a: Column, left: Column, right: Column) -> Column:

@@ -143,6 +143,26 @@ def test_united_automata_take_little_memory(monkeypatch):
     assert peak < 60 * len(paths)
 
 
+def test_automata_reach_a_task_in_small_batches(spark, monkeypatch):
+    def sizes(least):
+        def of(batches):
+            for batch in batches:
+                yield pa.record_batch([pa.array(["en"]), pa.array([""]), pa.array([batch.num_rows], pa.int32()), pa.array([batch.nbytes])],
+                                      names=["lang", "phrase", "size", "f"])
+
+        return of
+
+    monkeypatch.setattr(collocations, "_unite", sizes)
+    monkeypatch.setattr(collocations, "BATCH_BYTES", 1 << 16)
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    texts = spark.range(0, 40, numPartitions=40).selectExpr("'en' AS lang", "array_join(transform(sequence(1, 900), i -> hex(i * (id + 7))), ' ') AS text")
+    found = collocations.count_phrases(texts).collect()
+    assert sum(r.size for r in found) >= 40
+    assert max(r.f for r in found) < 3 << 16
+    assert spark.conf.get(setting) == before
+
+
 def test_scores_beyond_64_bits_are_exact(spark):
     a, left, right = 9_000_000_000_001, 9_500_000_000_007, 9_700_000_000_003
     row = spark.range(1).select(collocations._ratio(F.lit(a), F.lit(left), F.lit(right)).alias("s")).first()
