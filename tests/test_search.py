@@ -6,13 +6,14 @@ import hashlib
 import math
 import time
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from corpuskit.operators import index as ix
-from corpuskit.operators import models, near_chunks
+from corpuskit.operators import models, near_chunks, scan
 from corpuskit.plans import searching
 
 from .conftest import data_dir, rows_of
@@ -237,3 +238,31 @@ def test_equal_scores_keep_only_the_first_chunks(spark):
     places = np.arange(1000.0)[::-1]
     hits = list(scan._by_vector(questions, np.arange(2), np.arange(1000), np.ones((1000, 4)), np.full(2, -np.inf), places))
     assert sum(len(h[0]) for h in hits) <= 6 and set(hits[0][2].tolist()) == {997, 998, 999}
+
+
+def test_best_chunks_by_common_and_rare_words_and_by_vector():
+    rng = np.random.default_rng(7)
+    n, k = 600, 5
+    shares = [0.9, 0.5, 0.2, 0.05, 0.01]
+    scores = np.where(rng.random((len(shares), n)) < np.array(shares)[:, None], rng.integers(1, 9, (len(shares), n)) / 4, 0)
+    term, row = np.nonzero(scores)
+    lists = scan._lists(term, row, scores[term, row], n)
+    assert [lists[t][0] is None for t in range(len(shares))] == [True, True, True, False, False]
+    vectors = np.repeat(rng.normal(size=(n // 4, 8)), 4, axis=0)  # four chunks share each vector
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    of = [[0], [0, 1], [0, 2, 3], [1, 4], [3, 4], [0, 1, 2, 3, 4]]
+    asked = SimpleNamespace(of=of, wanted=np.full((2, len(of)), k), vectors=vectors[: 4 * len(of) : 4])
+    places, passed, own = rng.permutation(n).astype(float), rng.random(n) < 0.7, np.arange(len(of))
+    rows = np.flatnonzero(passed)
+    by_word = np.stack([scores[t].sum(axis=0) for t in of])
+    by_vector = np.rint(asked.vectors @ vectors.T * 1e6) / 1e6
+    for rank in (None, 2, 0):
+        for half, exact in ((scan.KEYWORD, by_word), (scan.VECTOR, by_vector)):
+            want = [rows[np.lexsort((places[rows], -e[rows]))][:k] for e in exact]
+            last = np.array([-np.inf if rank is None else e[w[rank]] for e, w in zip(exact, want)])
+            if half == scan.KEYWORD:
+                found = scan._by_keyword(asked, own, passed, lists, last, places)
+            else:
+                found = scan._by_vector(asked, own, rows, vectors, last, places)
+            hits = {(q, c) for question, _, chunk in found for q, c in zip(question.tolist(), chunk.tolist())}
+            assert hits == {(q, c) for q, w in enumerate(want) for c in w.tolist() if exact[q, c] >= last[q] and (half == scan.VECTOR or exact[q, c] > 0)}
