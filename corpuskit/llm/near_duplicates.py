@@ -6,8 +6,9 @@ subset in both. The hashes of subsets are the index. Segments may also be *wide*
 they are indexed with every subset that lacks one shingle, and then stand one
 difference. Each band takes the mix of segments that costs least.
 
-Each set is first paired with one neighbour in each of a few entries, which joins
-large groups at the cost of a few pairs for each member. A parity sketch rules out
+Each set is first paired with the set in the middle of its group and with one
+neighbour in each of a few entries, which joins large groups at the cost of a few
+pairs for each member. A parity sketch rules out
 pairs that differ too much, and the rest are compared exactly. Entries that still
 hold several components are then compared across them, all members against those
 outside the entry's largest component. Where
@@ -44,7 +45,7 @@ _PARTNERS = 32
 #: Sets that tell which shingles are common. They set the order of shingles only, so they decide the cost, not the result.
 _ORDER_SETS = 16_000
 #: Entries through which each set is paired before entries are compared in full.
-_ROUNDS = 3
+_ROUNDS = 2
 _HALF = np.uint64(32)
 
 
@@ -281,6 +282,20 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
+def _centres(shared: DataFrame) -> DataFrame:
+    """For each ``node`` of a crowded entry the ``centre`` with which it shares most of them.
+
+    Copies of one text with a few changes each may differ too much from each other, but not from the text in their
+    middle. Each change costs a copy some of the entries that the others share, so the middle is in most of them.
+    """
+    crowded = shared.groupBy("entry").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > _PARTNERS)
+    members = written(shared.select("entry", "node").join(crowded.select("entry"), "entry"), "crowded-entries")
+    held = members.groupBy("node").agg(F.count(F.lit(1)).alias("held"))
+    middle = members.join(held, "node").groupBy("entry").agg(F.max(F.struct("held", "node")).alias("middle"))
+    common = members.join(middle, "entry").groupBy("node", "middle").agg(F.count(F.lit(1)).alias("n"))
+    return common.groupBy("node").agg(F.max_by("middle.node", F.struct("n", "middle")).alias("centre"))
+
+
 def _across(shared: DataFrame, nodes: DataFrame, found: DataFrame, source: DataFrame) -> DataFrame:
     """Pairs of nodes that share an entry and can be similar but are not in one component yet.
 
@@ -378,8 +393,10 @@ def link_documents(documents: DataFrame) -> DataFrame:
     picks = [F.min_by("before", F.xxhash64("entry", F.lit(i))).alias(f"beside_{i}") for i in range(_ROUNDS)]
     beside = written(shared.where("before <> node").groupBy("node").agg(*picks), "neighbours")
     links, found = (documents.sparkSession.createDataFrame([], f"{x} long, {y} long") for x, y in (("a", "b"), ("node", "component")))
-    for i in range(_ROUNDS):
-        pairs = beside.select(F.least(f"beside_{i}", "node").alias("a"), F.greatest(f"beside_{i}", "node").alias("b")).distinct()
+    central = _centres(shared).where("centre <> node")
+    for partners in (central.select("node", "centre"), *(beside.select("node", f"beside_{i}") for i in range(_ROUNDS))):
+        node, partner = partners.columns
+        pairs = partners.select(F.least(node, partner).alias("a"), F.greatest(node, partner).alias("b")).distinct()
         pairs = likely(apart(pairs, found))
         links = links.union(verified(pairs, texts_of(pairs)))
         found = components(links)
